@@ -15,7 +15,7 @@ from __future__ import annotations
 
 # Settled transactions, qualifying rates and the dollar view with the exact
 # dollar amount in units of 1e-8 (q8).
-_VIEW_CTES = r"""
+DOLLAR_VIEW_CTES = r"""
 settled AS (
   SELECT * FROM staging_transactions
   WHERE status = 'done' AND account_number_from IS NOT NULL AND account_number_from <> -1
@@ -65,8 +65,8 @@ def _ratio(n: str, d: str) -> str:
 
 
 # Per-day raw figures of the view with the withholding flags.
-_DAILY_CTES = (
-    _VIEW_CTES
+DAILY_MART_CTES = (
+    DOLLAR_VIEW_CTES
     + """,
 daily AS (
   SELECT CAST(date_update AS DATE) AS date_update,
@@ -122,21 +122,21 @@ SELECT operation_id, transaction_dt, currency_code, currency_code_with, date_upd
 FROM pairs
 """
 
-TRANSACTIONS_DOLLARS_VIEW_SQL = f"WITH {_VIEW_CTES} SELECT {_VIEW_COLUMNS} FROM view"
+TRANSACTIONS_DOLLARS_VIEW_SQL = f"WITH {DOLLAR_VIEW_CTES} SELECT {_VIEW_COLUMNS} FROM view"
 
 FILTER_MART_DAY_SQL = (
-    f"WITH {_VIEW_CTES} SELECT {_VIEW_COLUMNS} FROM view WHERE CAST(date_update AS DATE) = DATE '2022-10-01'"
+    f"WITH {DOLLAR_VIEW_CTES} SELECT {_VIEW_COLUMNS} FROM view WHERE CAST(date_update AS DATE) = DATE '2022-10-01'"
 )
 
-DAILY_GLOBAL_METRICS_SQL = f"WITH {_DAILY_CTES} SELECT * FROM mart_rows"
-DAILY_AMOUNT_TOTAL_SQL = f"WITH {_DAILY_CTES} SELECT date_update, amount_total FROM mart_rows"
-DAILY_TRANSACTION_COUNT_SQL = f"WITH {_DAILY_CTES} SELECT date_update, cnt_transactions FROM mart_rows"
-DAILY_DISTINCT_ACCOUNTS_SQL = f"WITH {_DAILY_CTES} SELECT date_update, cnt_accounts_make_transactions FROM mart_rows"
+DAILY_GLOBAL_METRICS_SQL = f"WITH {DAILY_MART_CTES} SELECT * FROM mart_rows"
+DAILY_AMOUNT_TOTAL_SQL = f"WITH {DAILY_MART_CTES} SELECT date_update, amount_total FROM mart_rows"
+DAILY_TRANSACTION_COUNT_SQL = f"WITH {DAILY_MART_CTES} SELECT date_update, cnt_transactions FROM mart_rows"
+DAILY_DISTINCT_ACCOUNTS_SQL = f"WITH {DAILY_MART_CTES} SELECT date_update, cnt_accounts_make_transactions FROM mart_rows"
 DAILY_TRANSACTIONS_PER_ACCOUNT_SQL = (
-    f"WITH {_DAILY_CTES} SELECT date_update, avg_transactions_per_account FROM mart_rows"
+    f"WITH {DAILY_MART_CTES} SELECT date_update, avg_transactions_per_account FROM mart_rows"
 )
 
-WITHHELD_MART_DAYS_SQL = f"""WITH {_DAILY_CTES}
+WITHHELD_MART_DAYS_SQL = f"""WITH {DAILY_MART_CTES}
 SELECT date_update AS day, CASE WHEN zero_rate THEN 'zero_rate' ELSE 'no_receivers' END AS reason,
        CAST(n_rows AS BIGINT) AS rows
 FROM daily WHERE zero_rate OR receiver_rows = 0
@@ -144,7 +144,7 @@ FROM daily WHERE zero_rate OR receiver_rows = 0
 
 
 def _breakdown_sql(dim: str) -> str:
-    return f"""WITH {_VIEW_CTES}
+    return f"""WITH {DOLLAR_VIEW_CTES}
 SELECT CAST(date_update AS DATE) AS date_update, {dim},
        {_cents("sum(q8)")} AS amount_total,
        CAST(count(*) AS BIGINT) AS cnt_transactions,
@@ -158,13 +158,13 @@ DAILY_METRICS_BY_CURRENCY_SQL = _breakdown_sql("currency_code")
 DAILY_METRICS_BY_COUNTRY_SQL = _breakdown_sql("country")
 DAILY_METRICS_BY_TRANSACTION_TYPE_SQL = _breakdown_sql("transaction_type")
 
-DAILY_RECEIVER_COUNTS_SQL = f"""WITH {_VIEW_CTES}
+DAILY_RECEIVER_COUNTS_SQL = f"""WITH {DOLLAR_VIEW_CTES}
 SELECT CAST(date_update AS DATE) AS date_update, account_number_to,
        CAST(count(*) AS BIGINT) AS transactions, {_cents("sum(q8)")} AS amount_total
 FROM view WHERE account_number_to IS NOT NULL GROUP BY 1, 2
 """
 
-MONTHLY_GLOBAL_METRICS_SQL = f"""WITH {_DAILY_CTES},
+MONTHLY_GLOBAL_METRICS_SQL = f"""WITH {DAILY_MART_CTES},
 kept AS (
   SELECT v.* FROM view v JOIN daily d ON CAST(v.date_update AS DATE) = d.date_update
   WHERE NOT d.zero_rate AND d.receiver_rows > 0
@@ -177,7 +177,7 @@ SELECT CAST(date_trunc('month', CAST(date_update AS DATE)) AS DATE) AS month, '4
 FROM kept GROUP BY 1
 """
 
-RANGE_GLOBAL_METRICS_SQL = f"""WITH {_DAILY_CTES},
+RANGE_GLOBAL_METRICS_SQL = f"""WITH {DAILY_MART_CTES},
 kept AS (
   SELECT v.* FROM view v JOIN daily d ON CAST(v.date_update AS DATE) = d.date_update
   WHERE NOT d.zero_rate AND d.receiver_rows > 0
@@ -243,17 +243,17 @@ SELECT operation_id, transaction_dt, CAST(count(*) AS BIGINT) AS variants, CAST(
 FROM contents GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
-MISSING_MART_DAYS_SQL = f"""WITH {_DAILY_CTES}
+MISSING_MART_DAYS_SQL = f"""WITH {DAILY_MART_CTES}
 SELECT * FROM mart_rows WHERE date_update NOT IN (SELECT date_update FROM published_metrics)
 """
 
-MERGE_INSERT_ONLY_SQL = f"""WITH {_DAILY_CTES}
+MERGE_INSERT_ONLY_SQL = f"""WITH {DAILY_MART_CTES}
 SELECT * FROM published_metrics
 UNION ALL
 SELECT * FROM mart_rows WHERE date_update NOT IN (SELECT date_update FROM published_metrics)
 """
 
-REFRESH_MART_SQL = f"""WITH {_DAILY_CTES}
+REFRESH_MART_SQL = f"""WITH {DAILY_MART_CTES}
 SELECT * FROM published_metrics
 UNION ALL
 SELECT * FROM mart_rows
@@ -263,7 +263,7 @@ WHERE date_update NOT IN (SELECT date_update FROM published_metrics)
 
 WRITE_MART_TABLE_SQL = DAILY_GLOBAL_METRICS_SQL
 
-MART_DRIFT_SQL = f"""WITH {_DAILY_CTES}
+MART_DRIFT_SQL = f"""WITH {DAILY_MART_CTES}
 SELECT p.date_update,
        p.amount_total AS published_amount_total, m.amount_total AS computed_amount_total,
        p.cnt_transactions AS published_cnt_transactions, m.cnt_transactions AS computed_cnt_transactions,

@@ -32,10 +32,10 @@ def lines_from_text(files: DataFrame) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
     """Every file of the folder as numbered lines."""
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    files = reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
     return lines_from_text(files).select(*[f.name for f in LINES.fields])
 
 
@@ -50,9 +50,9 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of the folder as a stream of numbered lines (each file once)."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
     return lines_from_text(files)
 
