@@ -24,6 +24,7 @@ from ledgerlake.functions.names import (
     strip_carriage_return,
 )
 from ledgerlake.functions.numbers import text_to_amount, text_to_long, text_to_rate
+from ledgerlake.operators.settle import settle_columns
 from ledgerlake.operators.sizing import bounded_broadcast
 from ledgerlake.schemas import RATE_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.session import shared_folder
@@ -122,8 +123,10 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
         .when(r["amount"].isNotNull() & values["amount"].isNull(), F.lit("amount"))
         .when(values["transaction_dt"].isNull(), F.lit("transaction_dt"))
     )
-    return typed.select(
-        "file_name", "line_no", "line", "blank", reason.alias("reason"), *[values[c].alias(c) for c in TRANSACTION_COLUMNS]
+    return settle_columns(
+        typed.select(
+            "file_name", "line_no", "line", "blank", reason.alias("reason"), *[values[c].alias(c) for c in TRANSACTION_COLUMNS]
+        )
     )
 
 
@@ -158,8 +161,10 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
         .when(r["date_update"].isNotNull() & values["date_update"].isNull(), F.lit("date_update"))
         .when(r["currency_code_div"].isNotNull() & values["currency_code_div"].isNull(), F.lit("currency_code_div"))
     )
-    return typed.select(
-        "file_name", "line_no", "line", "blank", reason.alias("reason"), *[values[c].alias(c) for c in RATE_COLUMNS]
+    return settle_columns(
+        typed.select(
+            "file_name", "line_no", "line", "blank", reason.alias("reason"), *[values[c].alias(c) for c in RATE_COLUMNS]
+        )
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas, settings
 from ledgerlake.functions.dates import calendar_day, iso_text_to_utc, seconds_between, truncate_to_millis
 from ledgerlake.functions.names import is_uuid_text, longer_than
+from ledgerlake.operators.settle import settle_columns
 from ledgerlake.schemas import STAGED_COLUMNS, TRANSACTION_COLUMNS
 
 _ID = ["partition", "offset"]
@@ -37,13 +38,14 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     kept); payload is the payload's JSON text.
     """
     env = F.from_json(value_text(), schemas.ENVELOPE)
-    return records.select(*_ID, env.alias("_e")).select(
+    decoded = records.select(*_ID, env.alias("_e")).select(
         *_ID,
         F.col("_e.object_id").alias("object_id"),
         F.col("_e.object_type").alias("object_type"),
         iso_text_to_utc(F.col("_e.sent_dttm")).alias("sent_dttm"),
         F.col("_e.payload").alias("payload"),
     )
+    return settle_columns(decoded)
 
 
 def route_column(
@@ -64,34 +66,46 @@ def route_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_currency_columns(payload: Column) -> list[Column]:
-    p = F.from_json(payload, schemas.CURRENCY_PAYLOAD)
-    return [
-        iso_text_to_utc(p.getField("date_update")).alias("date_update"),
-        p.getField("currency_code").alias("currency_code"),
-        p.getField("currency_code_with").alias("currency_code_with"),
-        p.getField("currency_with_div").alias("currency_code_div"),
-    ]
+def parse_currency_struct(payload: Column) -> Column:
+    """The rate payload as a struct (fields bind by name; unknown ones are ignored)."""
+    return F.from_json(payload, schemas.CURRENCY_PAYLOAD, schemas.PAYLOAD_OPTIONS)
 
 
-def _parsed_transaction_columns(payload: Column) -> list[Column]:
-    p = F.from_json(payload, schemas.TRANSACTION_PAYLOAD)
-    return [
-        p.getField(c).alias(c) if c != "transaction_dt" else iso_text_to_utc(p.getField(c)).alias(c)
+def parse_transaction_struct(payload: Column) -> Column:
+    """The transaction payload as a struct (fields bind by name; unknown ones are ignored)."""
+    return F.from_json(payload, schemas.TRANSACTION_PAYLOAD, schemas.PAYLOAD_OPTIONS)
+
+
+def _currency_fields(p: str) -> dict[str, Column]:
+    """Rate columns (table names and types) read from a parsed payload struct ``p``."""
+    return {
+        "date_update": iso_text_to_utc(F.col(f"{p}.date_update")).alias("date_update"),
+        "currency_code": F.col(f"{p}.currency_code").alias("currency_code"),
+        "currency_code_with": F.col(f"{p}.currency_code_with").alias("currency_code_with"),
+        "currency_code_div": F.col(f"{p}.currency_with_div").alias("currency_code_div"),
+    }
+
+
+def _transaction_fields(p: str) -> dict[str, Column]:
+    """Transaction columns read from a parsed payload struct ``p``."""
+    return {
+        c: (iso_text_to_utc(F.col(f"{p}.{c}")) if c == "transaction_dt" else F.col(f"{p}.{c}")).alias(c)
         for c in TRANSACTION_COLUMNS
-    ]
+    }
 
 
 def parse_currency_payload(routed: DataFrame) -> DataFrame:
     """Rate rows from ``currencies`` records; the quote field becomes currency_code_div."""
     rows = routed.where(F.col("route") == settings.ROUTE_CURRENCIES)
-    return rows.select(*_ID, *_parsed_currency_columns(F.col("payload")))
+    parsed = rows.select(*_ID, parse_currency_struct(F.col("payload")).alias("_p"))
+    return parsed.select(*_ID, *_currency_fields("_p").values())
 
 
 def parse_transaction_payload(routed: DataFrame) -> DataFrame:
     """The nine typed transaction columns of ``transactions`` records."""
     rows = routed.where(F.col("route") == settings.ROUTE_TRANSACTIONS)
-    return rows.select(*_ID, *_parsed_transaction_columns(F.col("payload")))
+    parsed = rows.select(*_ID, parse_transaction_struct(F.col("payload")).alias("_p"))
+    return parsed.select(*_ID, *_transaction_fields("_p").values())
 
 
 def transaction_reject_reason() -> Column:
@@ -135,58 +149,60 @@ def staged_records(records: DataFrame) -> DataFrame:
 
     disposition is the staging table (``currencies``/``transactions``) for an
     accepted record and ``quarantine`` otherwise, with a reason.  One pass over
-    the records feeds both staging tables and the quarantine.
+    the records feeds both staging tables and the quarantine.  Each value is
+    parsed once as an envelope and its payload once, with the schema of its
+    route only; validity checks re-parse only unrouted or corrupt records.
     """
     text = value_text()
-    env = F.from_json(text, schemas.ENVELOPE)
-    base = records.select(
+    envelopes = records.select(
         *_ID,
         F.col("value").isNull().alias("_null_value"),
-        is_json_object(text).alias("_is_object"),
-        env.getField("object_type").alias("object_type"),
-        env.getField("payload").alias("payload"),
-    ).withColumn("route", route_column(F.col("object_type")))
-
-    tx_cols = _parsed_transaction_columns(F.col("payload"))
-    rate_cols = _parsed_currency_columns(F.col("payload"))
+        text.alias("_text"),
+        F.from_json(text, schemas.ENVELOPE).alias("_e"),
+    )
+    routed = envelopes.select(
+        *_ID,
+        "_null_value",
+        "_text",
+        F.col("_e.payload").alias("payload"),
+        route_column(F.col("_e.object_type")).alias("route"),
+    )
     is_tx = F.col("route") == settings.ROUTE_TRANSACTIONS
     is_rate = F.col("route") == settings.ROUTE_CURRENCIES
-
-    parsed = base.select(
+    parsed = routed.select(
         *_ID,
         "_null_value",
-        "_is_object",
+        "_text",
         "route",
         "payload",
-        F.struct(*tx_cols).alias("_t"),
-        F.struct(*rate_cols).alias("_r"),
+        F.when(is_tx, parse_transaction_struct(F.col("payload"))).alias("_t"),
+        F.when(is_rate, parse_currency_struct(F.col("payload"))).alias("_r"),
     )
-
-    def pick(name: str) -> Column:
-        if name in ("date_update", "currency_code_with", "currency_code_div"):
-            return F.when(is_rate, F.col(f"_r.{name}"))
-        if name == "currency_code":
-            return F.when(is_tx, F.col("_t.currency_code")).when(is_rate, F.col("_r.currency_code"))
-        return F.when(is_tx, F.col(f"_t.{name}"))
-
-    flat = parsed.select(*_ID, "_null_value", "_is_object", "route", "payload", *[pick(c).alias(c) for c in STAGED_COLUMNS])
+    fields = {**_transaction_fields("_t"), **_currency_fields("_r")}
+    fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
+    columns = [fields[name] for name in STAGED_COLUMNS]
+    corrupt = F.coalesce(F.col("_t._corrupt"), F.col("_r._corrupt"))
+    flat = parsed.select(*_ID, "_null_value", "_text", "route", "payload", corrupt.alias("_corrupt"), *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
     reason = (
         F.when(F.col("_null_value"), F.lit("null_value"))
-        .when(~F.col("_is_object"), F.lit("not_json"))
+        .when(F.col("route").isNull() & ~is_json_object(F.col("_text")), F.lit("not_json"))
         .when(F.col("route").isNull(), F.lit("unknown_type"))
-        .when(~is_json_object(F.col("payload")), F.lit("broken_payload"))
+        .when(F.col("payload").isNull(), F.lit("broken_payload"))
+        .when(F.col("_corrupt").isNotNull() & ~is_json_object(F.col("payload")), F.lit("broken_payload"))
         .when(is_tx, transaction_reject_reason())
         .when(is_rate, rate_reject_reason())
     )
-    return flat.select(
-        F.when(reason.isNull(), F.col("route")).otherwise(F.lit("quarantine")).alias("disposition"),
-        reason.alias("reason"),
-        F.col("route").alias("target"),
-        *_ID,
-        *STAGED_COLUMNS,
+    return settle_columns(
+        flat.select(
+            F.when(reason.isNull(), F.col("route")).otherwise(F.lit("quarantine")).alias("disposition"),
+            reason.alias("reason"),
+            F.col("route").alias("target"),
+            *_ID,
+            *STAGED_COLUMNS,
+        )
     )
 
 
@@ -233,9 +249,11 @@ def message_delay_by_day(records: DataFrame, late_after_seconds: int = settings.
     """Send delay per event day computed in one pass over the records (no self-join)."""
     decoded = decode_envelope(records)
     routed = decoded.where(route_column(F.col("object_type")) == settings.ROUTE_TRANSACTIONS)
-    parsed = routed.select(*_ID, "sent_dttm", *_parsed_transaction_columns(F.col("payload")))
+    parsed = routed.select(*_ID, "sent_dttm", parse_transaction_struct(F.col("payload")).alias("_p")).select(
+        *_ID, "sent_dttm", *_transaction_fields("_p").values()
+    )
     reason = transaction_reject_reason()
-    kept = parsed.where(reason.isNull()).select(
+    kept = settle_columns(parsed.withColumn("_reason", reason)).where(F.col("_reason").isNull()).select(
         truncate_to_millis("transaction_dt").alias("transaction_dt"), "sent_dttm"
     )
     delay = seconds_between(F.col("transaction_dt"), F.col("sent_dttm"))

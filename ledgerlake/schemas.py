@@ -122,6 +122,7 @@ TRANSACTION_PAYLOAD = T.StructType(
         T.StructField("transaction_type", T.StringType()),
         T.StructField("amount", AMOUNT_TYPE),
         T.StructField("transaction_dt", T.StringType()),
+        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
@@ -132,9 +133,15 @@ CURRENCY_PAYLOAD = T.StructType(
         T.StructField("currency_code", T.StringType()),
         T.StructField("currency_code_with", T.StringType()),
         T.StructField("currency_with_div", RATE_TYPE),
+        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
+# Payload parsing keeps the fields that bind when another field has the wrong
+# type (that field alone becomes null); the raw text of such a payload lands
+# in ``_corrupt``.
+PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+
 # Columns of a combined staging row as the ingest jobs emit it: the route,
 # then every transaction column, then the rate-only columns.
 STAGED_COLUMNS = TRANSACTION_COLUMNS + ["date_update", "currency_code_with", "currency_code_div"]

@@ -41,7 +41,7 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 def write_mart_table(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write mart rows partitioned by day (one small file per day)."""
     typed = conform_mart(rows)
-    typed.repartition("date_update").write.mode(mode).partitionBy("date_update").parquet(path)
+    typed.hint("rebalance", "date_update").write.mode(mode).partitionBy("date_update").parquet(path)
 
 
 def merge_insert_only(spark: SparkSession, offered: DataFrame, path: str) -> DataFrame:
