@@ -55,7 +55,8 @@ def backfill_calendar(spark: SparkSession, transactions: DataFrame, start: str,
     """Every day of the range, flagged by whether any transaction is staged that day."""
     start, end = resolve_range(start, end)
     calendar = date_range(spark, start, end)
-    staged = bounded_broadcast(staged_days(restrict_days(transactions, start, end)).withColumn("_staged", F.lit(True)))
+    # One row per staged day: adaptive execution broadcasts it once measured.
+    staged = staged_days(restrict_days(transactions, start, end)).withColumn("_staged", F.lit(True))
     return calendar.join(staged, "day", "left").select(
         "day", day_text("day").alias("day_text"), F.coalesce(F.col("_staged"), F.lit(False)).alias("staged")
     )

@@ -206,10 +206,11 @@ def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates:
     in an earlier (by sequence, then name) file that was accepted.  The last
     rule is resolved in rounds: in each round every undecided file that is the
     earliest undecided holder of all its keys is accepted, and files sharing
-    a key with an accepted file are refused.  Each round settles at least the
-    earliest undecided file; in practice one round settles all.  Work per
-    round is proportional to the distinct (file, key) pairs; no file pairs are
-    formed.
+    a key with an accepted file are refused.  Only files holding a key that
+    another candidate also holds take part in the rounds; each round settles
+    at least the earliest undecided file, and without shared keys there are
+    no rounds at all.  Work per round is proportional to the distinct
+    (file, key) pairs of those files; no file pairs are formed.
 
     Returns file_name, sequence, valid_lines, accepted.
     """
@@ -248,9 +249,16 @@ def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates:
         "file_name", F.struct("sequence", "file_name").alias("_order"), *RATE_KEY
     ).distinct().checkpoint(eager=True)
 
-    decided = spark.createDataFrame([], "file_name string, accepted boolean")
-    undecided = candidates.select("file_name", F.struct("sequence", "file_name").alias("_order"))
-    remaining = undecided.count()
+    # Only files holding a key that another candidate also holds need the
+    # rounds; every other candidate is accepted outright.
+    shared_keys = cand_keys.groupBy(*RATE_KEY).agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+    contested = cand_keys.join(shared_keys, RATE_KEY, "left_semi").select("file_name").distinct().checkpoint(eager=True)
+    decided = candidates.join(contested, "file_name", "left_anti").select("file_name", F.lit(True).alias("accepted"))
+    undecided = candidates.join(contested, "file_name", "left_semi").select(
+        "file_name", F.struct("sequence", "file_name").alias("_order")
+    )
+    cand_keys = cand_keys.join(contested, "file_name", "left_semi")
+    remaining = contested.count()
     while remaining > 0:
         accepted_keys = (
             cand_keys.join(decided.where("accepted").select("file_name"), "file_name", "left_semi").select(*RATE_KEY).distinct()

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlake import settings
 from ledgerlake.functions.dates import calendar_day, month_start
 from ledgerlake.functions.numbers import ratio_half_up, round_money
-from ledgerlake.operators.sizing import bounded_broadcast
 from ledgerlake.schemas import MART_COLUMNS
+from ledgerlake.session import shared_folder
 
 DAY = "date_update"
 RECEIVER = "account_number_to"
@@ -134,9 +134,17 @@ def daily_receiver_counts(view: DataFrame) -> DataFrame:
 
 
 def _kept_rollup(view: DataFrame, dollar: str) -> DataFrame:
-    """The receiver rollup without the rows of withheld days."""
-    rollup = receiver_rollup(view, dollar=dollar)
-    kept_days = bounded_broadcast(group_figures(rollup, [DAY]).where(~is_withheld()).select(DAY))
+    """The receiver rollup without the rows of withheld days.
+
+    The rollup (one row per day and receiver, far smaller than the fact
+    rows) is checkpointed once to the shared folder, so the withholding test
+    and the figures read it instead of scanning the fact table twice.  The
+    kept-days side is one row per day; adaptive execution measures it after
+    its shuffle and broadcasts it.
+    """
+    shared_folder(view.sparkSession)
+    rollup = receiver_rollup(view, dollar=dollar).checkpoint(eager=True)
+    kept_days = group_figures(rollup, [DAY]).where(~is_withheld()).select(DAY)
     return rollup.join(kept_days, DAY, "left_semi")
 
 

@@ -121,7 +121,7 @@ def mart_drift(published: DataFrame, computed: DataFrame) -> DataFrame:
         F.col("cnt_accounts_make_transactions").alias("published_cnt_accounts"),
         F.col("avg_transactions_per_account").alias("_published_avg"),
     )
-    c = bounded_broadcast(
+    c = (
         computed.select(
             "date_update",
             F.col("amount_total").alias("computed_amount_total"),

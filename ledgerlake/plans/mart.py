@@ -56,7 +56,7 @@ def refresh_mart_days(
     )
     figures = metrics.daily_figures(view).checkpoint(eager=True)
     offered = figures.where(~metrics.is_withheld()).select("date_update", *metrics.figure_columns())
-    offered = offered.join(bounded_broadcast(candidates), "date_update", "left_semi")
+    offered = offered.join(candidates, "date_update", "left_semi")
 
     present = bounded_broadcast(mart_sink.read_mart(spark, mart_path).select("date_update").distinct()).checkpoint(
         eager=True
