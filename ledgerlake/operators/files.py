@@ -194,6 +194,15 @@ def csv_reject_report(lines: DataFrame) -> DataFrame:
     return tx.where(bad).select(*pick).unionByName(rates.where(bad).select(*pick))
 
 
+def rejected_lines_by_reason(lines: DataFrame) -> DataFrame:
+    """Rejected data-file lines counted per file and first failed rule."""
+    tx = parse_transaction_lines(lines_of(lines, settings.ROUTE_TRANSACTIONS))
+    rates = parse_rate_lines(lines_of(lines, settings.ROUTE_CURRENCIES))
+    bad = F.col("reason").isNotNull() & ~F.col("blank")
+    rejected = tx.where(bad).select("file_name", "reason").unionByName(rates.where(bad).select("file_name", "reason"))
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rejected_lines"))
+
+
 def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates: DataFrame) -> DataFrame:
     """Accept or refuse each rate file as a whole so the rate key stays unique.
 

@@ -266,3 +266,29 @@ def message_delay_by_day(records: DataFrame, late_after_seconds: int = settings.
             F.max("_delay").alias("max_delay_seconds"),
         )
     )
+
+
+def topic_redeliveries(records: DataFrame) -> DataFrame:
+    """Records whose value repeats the value of an earlier record exactly.
+
+    Values are grouped (map-side combined) to find each value's first
+    (partition, offset); every other record with that value is a redelivery.
+    The join back is on the value: a value sent very often is one row on the
+    group side, and adaptive skew handling splits its many records.
+    """
+    firsts = (
+        records.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.min(F.struct("partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    joined = records.select("partition", "offset", "value").join(firsts, "value", "inner")
+    return joined.where(
+        (F.col("partition") != F.col("_first.partition")) | (F.col("offset") != F.col("_first.offset"))
+    ).select(
+        "partition",
+        "offset",
+        F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"),
+        F.col("copies").cast("bigint").alias("copies"),
+    )

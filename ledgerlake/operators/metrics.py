@@ -133,6 +133,37 @@ def daily_receiver_counts(view: DataFrame) -> DataFrame:
     )
 
 
+def daily_top_receiver_share(view: DataFrame) -> DataFrame:
+    """Per day, the receiving account with the most dollar-view rows and its share.
+
+    Ties go to the smaller account number.  Shares are of the day's rows and
+    of its dollar volume (null when the day's volume is null or zero).  The
+    per-receiver rollup collapses the busiest account before the per-day
+    step, so a settlement account holding most rows costs one row per task.
+    """
+    rollup = (
+        view.where(F.col(RECEIVER).isNotNull())
+        .select(calendar_day("date_update").alias(DAY), RECEIVER, "amount_dollars")
+        .groupBy(DAY, RECEIVER)
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount_dollars").alias("amount_sum"))
+    )
+    per_day = rollup.groupBy(DAY).agg(
+        F.sum("rows").alias("day_rows"),
+        F.sum("amount_sum").alias("day_amount"),
+        F.max(F.struct(F.col("rows"), (-F.col(RECEIVER)).alias("neg_account"), F.col("amount_sum"))).alias("top"),
+    )
+    return per_day.select(
+        DAY,
+        (-F.col("top.neg_account")).alias("account_number_to"),
+        F.col("top.rows").alias("transactions"),
+        F.col("day_rows").alias("day_transactions"),
+        F.round(F.col("top.rows") / F.col("day_rows"), 6).alias("share_of_transactions"),
+        F.when(F.col("day_amount") != 0, F.round(F.col("top.amount_sum") / F.col("day_amount"), 6))
+        .cast("double")
+        .alias("share_of_amount"),
+    )
+
+
 def _kept_rollup(view: DataFrame, dollar: str) -> DataFrame:
     """The receiver rollup without the rows of withheld days.
 

@@ -91,3 +91,8 @@ def range_global_metrics(
 def withheld_mart_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days of the dollar view whose figures cannot be computed, with the reason."""
     return metrics.withheld_mart_days(_view(spark, folder))
+
+
+def daily_top_receiver_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the busiest receiving account and its share of rows and dollar volume."""
+    return metrics.daily_top_receiver_share(_view(spark, folder))

@@ -420,6 +420,20 @@ SELECT file_name, line_no, line FROM rate_checked WHERE rejected
 """
 
 
+TOPIC_REDELIVERIES_SQL = """
+WITH ranked AS (
+  SELECT "partition", "offset", value,
+         row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rk,
+         count(*) OVER (PARTITION BY value) AS copies
+  FROM topic_messages WHERE value IS NOT NULL
+),
+firsts AS (SELECT value, "partition" AS first_partition, "offset" AS first_offset FROM ranked WHERE rk = 1)
+SELECT r."partition", r."offset", f.first_partition, f.first_offset, CAST(r.copies AS BIGINT) AS copies
+FROM ranked r JOIN firsts f ON r.value = f.value
+WHERE r.rk > 1
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -460,4 +474,5 @@ def reference_queries() -> dict[str, str]:
         "load_transactions_csv": LOAD_TRANSACTIONS_CSV_SQL,
         "load_currencies_csv": LOAD_CURRENCIES_CSV_SQL,
         "csv_reject_report": CSV_REJECT_REPORT_SQL,
+        "topic_redeliveries": TOPIC_REDELIVERIES_SQL,
     }

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import conversion, files, mart, metrics, quality
+from ledgerlake.plans import conversion, files, mart, messages, metrics, quality
 from ledgerlake.plans.reference_sql import reference_queries
 from tests.conftest import data_dir
 from tests.oracle import compare, duckdb_rows
@@ -47,6 +47,7 @@ QUERIES = {
     "load_transactions_csv": files.load_transactions_csv,
     "load_currencies_csv": files.load_currencies_csv,
     "csv_reject_report": files.csv_reject_report,
+    "topic_redeliveries": messages.topic_redeliveries,
 }
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
