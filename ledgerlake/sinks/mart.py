@@ -9,6 +9,8 @@ the present days right before appending.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def mart_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
-    )
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        return True
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not status.getPath().getName().startswith("_") for status in fs.listStatus(hadoop_path))
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -44,16 +48,43 @@ def write_mart_table(rows: DataFrame, path: str, mode: str = "append") -> None:
     typed.hint("rebalance", "date_update").write.mode(mode).partitionBy("date_update").parquet(path)
 
 
+class MartLocked(RuntimeError):
+    """Another writer holds the mart."""
+
+
+@contextmanager
+def single_writer(spark: SparkSession, path: str):
+    """Hold ``<path>/_writer.lock`` for the duration of a merge.
+
+    The lock file is created exclusively (creation fails when it exists), so
+    two merges into one mart cannot interleave; only the run that created it
+    removes it.
+    """
+    jvm = spark.sparkContext._jvm
+    lock = jvm.org.apache.hadoop.fs.Path(f"{path}/_writer.lock")
+    fs = lock.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        fs.create(lock, False).close()
+    except Exception as error:
+        raise MartLocked(f"mart at {path} is being written by another run") from error
+    try:
+        yield
+    finally:
+        fs.delete(lock, False)
+
+
 def merge_insert_only(spark: SparkSession, offered: DataFrame, path: str) -> DataFrame:
     """Insert offered days the mart lacks; a present day is never updated.
 
     Returns the inserted rows as written.  The target may not exist yet.
+    One writer at a time: a second concurrent merge fails with MartLocked.
     """
-    present = read_mart(spark, path)
-    inserted = conform_mart(missing_mart_days(offered, present))
-    # Materialise the rows before appending: the anti-join reads the target,
-    # which the append is about to change.
-    shared_folder(spark)
-    staged = inserted.checkpoint(eager=True)
-    write_mart_table(staged, path)
+    with single_writer(spark, path):
+        present = read_mart(spark, path)
+        inserted = conform_mart(missing_mart_days(offered, present))
+        # Materialise the rows before appending: the anti-join reads the
+        # target, which the append is about to change.
+        shared_folder(spark)
+        staged = inserted.checkpoint(eager=True)
+        write_mart_table(staged, path)
     return staged

@@ -96,3 +96,37 @@ def test_flagship_plan_is_broadcast_and_pushed_down(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(status,done)" in plan
+
+
+def test_second_writer_is_refused(spark, scratch):
+    path = f"{scratch}/locked_mart"
+    with mart.single_writer(spark, path):
+        try:
+            with mart.single_writer(spark, path):
+                raise AssertionError("a second writer must not get the lock")
+        except mart.MartLocked:
+            pass
+    with mart.single_writer(spark, path):
+        pass
+
+
+def test_landing_stream_reads_each_file_once(spark, scratch):
+    from ledgerlake.streaming.files import read_landing_ingest, start_landing_ingest
+    from tests.test_files import GOOD_TX
+
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
+    os.makedirs(landing)
+    stored = spark.createDataFrame([], schemas.RATES)
+
+    def run():
+        start_landing_ingest(spark, landing, stored, out, checkpoint).awaitTermination()
+        return sorted((r["file_name"], r["line_no"]) for r in read_landing_ingest(spark, out).collect())
+
+    with open(f"{landing}/transactions_batch_1.csv", "w") as fh:
+        fh.write(GOOD_TX + "\n")
+    assert run() == [("transactions_batch_1.csv", 1)]
+    with open(f"{landing}/transactions_batch_1.csv", "w") as fh:
+        fh.write(GOOD_TX + "\n" + GOOD_TX + "\n")
+    with open(f"{landing}/currencies_2.csv", "w") as fh:
+        fh.write("410,420,2022-10-01 00:00:00,0.80\n")
+    assert run() == [("currencies_2.csv", 1), ("transactions_batch_1.csv", 1)]
