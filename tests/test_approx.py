@@ -1,6 +1,7 @@
 """Estimated distinct receivers stay within 5% of the exact counts on every day."""
 
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -22,4 +23,5 @@ def test_estimates_within_five_percent(spark, scale):
         receiver_rows = round(est["avg_estimate"] * est["cnt_accounts_estimate"])
         exact_avg = receiver_rows / accounts
         assert abs(est["avg_estimate"] - exact_avg) <= 0.05 * exact_avg
-        assert abs(round(exact_avg, 2) - float(row["avg_transactions_per_account"])) <= 0.005 + 1e-9
+        half_up = (Decimal(receiver_rows) / Decimal(accounts)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert half_up == row["avg_transactions_per_account"]
