@@ -33,8 +33,13 @@ def date_range(spark: SparkSession, start: str, end: str | None) -> DataFrame:
 
 
 def staged_days(transactions: DataFrame) -> DataFrame:
-    """Distinct calendar days of staged transactions, whatever their status."""
-    return transactions.select(calendar_day("transaction_dt").alias("day")).distinct()
+    """Distinct calendar days of staged transactions, whatever their status.
+
+    On a day-partitioned staging table the partition column answers this
+    without reading any data column.
+    """
+    day = F.col("day") if "day" in transactions.columns else calendar_day("transaction_dt")
+    return transactions.select(day.alias("day")).distinct()
 
 
 def distinct_transaction_dates(transactions: DataFrame) -> DataFrame:

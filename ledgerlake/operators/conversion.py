@@ -144,18 +144,27 @@ def transactions_dollars_view(
     )
 
 
+def _restrict(df: DataFrame, time_column: str, start_day: str, end_day: str) -> DataFrame:
+    start = F.lit(start_day).cast("date")
+    end = F.lit(end_day).cast("date")
+    in_range = (F.col(time_column) >= start.cast("timestamp_ntz")) & (
+        F.col(time_column) < F.date_add(end, 1).cast("timestamp_ntz")
+    )
+    if "day" in df.columns:
+        # A day-partitioned staging table: the same range on the partition
+        # column prunes whole folders before any file is opened.
+        in_range = in_range & F.col("day").between(start, end)
+    return df.where(in_range)
+
+
 def restrict_days(transactions: DataFrame, start_day: str, end_day: str) -> DataFrame:
     """Transactions whose event day lies in [start_day, end_day], as a pushable range filter."""
-    start = F.lit(start_day).cast("date").cast("timestamp_ntz")
-    end = F.date_add(F.lit(end_day).cast("date"), 1).cast("timestamp_ntz")
-    return transactions.where((F.col("transaction_dt") >= start) & (F.col("transaction_dt") < end))
+    return _restrict(transactions, "transaction_dt", start_day, end_day)
 
 
 def restrict_rate_days(rates: DataFrame, start_day: str, end_day: str) -> DataFrame:
     """Rates whose day lies in [start_day, end_day], as a pushable range filter."""
-    start = F.lit(start_day).cast("date").cast("timestamp_ntz")
-    end = F.date_add(F.lit(end_day).cast("date"), 1).cast("timestamp_ntz")
-    return rates.where((F.col("date_update") >= start) & (F.col("date_update") < end))
+    return _restrict(rates, "date_update", start_day, end_day)
 
 
 def filter_mart_day(transactions: DataFrame, rates: DataFrame, day: str, **codes) -> DataFrame:
