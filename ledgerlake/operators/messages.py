@@ -206,11 +206,6 @@ def staged_records(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_staged_rows(staged: DataFrame) -> DataFrame:
-    """Accepted records in the ingest output shape (target, id, staging columns)."""
-    return staged.where(F.col("disposition") != "quarantine").select("target", *_ID, *STAGED_COLUMNS)
-
-
 def unroutable_messages(records: DataFrame) -> DataFrame:
     """Records no staging table receives, with the reason."""
     text = value_text()

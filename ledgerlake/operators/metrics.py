@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from ledgerlake import settings
 from ledgerlake.functions.dates import calendar_day, month_start
 from ledgerlake.functions.numbers import ratio_half_up, round_money
-from ledgerlake.schemas import MART_COLUMNS
 from ledgerlake.session import shared_folder
 
 DAY = "date_update"
@@ -258,7 +257,3 @@ def daily_global_metrics_approx(
 
 def daily_distinct_accounts_approx(view: DataFrame, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
     return daily_global_metrics_approx(view, dollar).select(DAY, "cnt_accounts_estimate")
-
-
-def mart_column_order() -> list[str]:
-    return list(MART_COLUMNS)
