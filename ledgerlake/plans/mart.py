@@ -55,8 +55,10 @@ def refresh_mart_days(
         conversion.restrict_days(transactions, start, end), conversion.restrict_rate_days(rates, start, end)
     )
     figures = metrics.daily_figures(view).checkpoint(eager=True)
+    # Every day with view rows lies in the range and has a staged
+    # transaction, so the offered days are candidates already; the calendar
+    # scan runs only if the status report is read.
     offered = figures.where(~metrics.is_withheld()).select("date_update", *metrics.figure_columns())
-    offered = offered.join(candidates, "date_update", "left_semi")
 
     present = bounded_broadcast(mart_sink.read_mart(spark, mart_path).select("date_update").distinct()).checkpoint(
         eager=True
