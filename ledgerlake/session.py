@@ -25,13 +25,15 @@ RECOMMENDED_CONF = {
 
 
 # Settings for a large cluster: start shuffles wide and let adaptive
-# execution coalesce them to ~128 MB partitions (and split skewed ones), read
-# files in 256 MB splits, and keep streaming state (e.g. distinct ids) in
-# RocksDB instead of executor memory.  Not applied by default: at small
-# scale thousands of initial shuffle partitions only add overhead.
+# execution coalesce them to ~128 MB partitions (size first, not task count)
+# and split skewed ones, read files in 256 MB splits, and keep streaming
+# state (e.g. distinct ids) in RocksDB instead of executor memory.  Not
+# applied by default: at small scale thousands of initial shuffle partitions
+# only add overhead.
 CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
