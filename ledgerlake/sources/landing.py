@@ -1,10 +1,15 @@
 """The landing folder of delimited files, seen as lines.
 
 Loaders work on a table of lines ``(file_name, line_no, line)``.  This module
-turns real files into that table: each file is read whole
-(``wholetext``) and split on newlines, keeping a trailing carriage return as
-part of the line, so line numbers are exact.  One task reads one file; files
-are cut hourly and stay far below a task's memory.
+turns real files into that table with a splittable read, so a file of any
+size is read by many tasks:
+
+* lines are split on ``\n`` only, so a trailing carriage return stays part of
+  the line (the loaders remove it);
+* within each file split, rows get consecutive ids in read order; a small
+  table of (file, split start, first id, line count) - one row per split -
+  gives each split the number of lines before it in its file, and
+  ``line_no = lines before the split + position in the split + 1``.
 
 It also lists the folder (names only, never contents) for the fetch ledger,
 and offers the incremental file stream: Spark's file source checkpoint
@@ -14,19 +19,39 @@ restarts, and a file rewritten after being read is not read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.sizing import bounded_broadcast
 from ledgerlake.schemas import LINES
 
 
-def lines_from_text(files: DataFrame) -> DataFrame:
-    """Whole-file rows ``(file_name, value)`` exploded into numbered lines."""
-    parts = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line; it does not start an empty one.
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+def _raw_lines(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Raw rows ``(file_name, block_start, line)`` in read order -> numbered lines.
+
+    ``raw`` must come straight from a file scan: ids from
+    ``monotonically_increasing_id`` are consecutive within one split and the
+    same each time the scan runs.
+    """
+    with_id = raw.withColumn("_id", F.monotonically_increasing_id())
+    splits = with_id.groupBy("file_name", "block_start").agg(
+        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = with_id.join(bounded_broadcast(splits), ["file_name", "block_start"])
+    return numbered.select(
+        "file_name",
+        (F.col("_base") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
 
 
@@ -35,8 +60,8 @@ def read_landing_folder(spark: SparkSession, folder: str, name_glob: str | None
     reader = spark.read
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    return lines_from_text(files).select(*[f.name for f in LINES.fields])
+    raw = _raw_lines(reader.text(folder, lineSep="\n"))
+    return number_lines(raw).select(*[f.name for f in LINES.fields])
 
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +74,12 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of the folder as a stream of numbered lines (each file once)."""
+    """New files of the folder as a stream of raw lines (each file once).
+
+    Rows are ``(file_name, block_start, line)``; number them per micro-batch
+    with ``number_lines`` (a micro-batch always holds whole files).
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    return lines_from_text(files)
-
+    return _raw_lines(reader.text(folder, lineSep="\n"))

@@ -19,7 +19,7 @@ from ledgerlake import schemas, settings
 from ledgerlake.operators import files
 from ledgerlake.schemas import RATE_COLUMNS, STAGED_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.session import shared_folder
-from ledgerlake.sources.landing import stream_landing_folder
+from ledgerlake.sources.landing import number_lines, stream_landing_folder
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,7 +44,7 @@ def stage_landing_batch(
 ) -> None:
     """Parse, judge and write one micro-batch of landing lines."""
     shared_folder(spark)
-    lines = lines.checkpoint(eager=True)
+    lines = number_lines(lines).checkpoint(eager=True)
     tx = files.parse_transaction_lines(files.lines_of(lines, settings.ROUTE_TRANSACTIONS))
     rates = files.parse_rate_lines(files.lines_of(lines, settings.ROUTE_CURRENCIES))
     rate_rows = rates.where(F.col("reason").isNull())

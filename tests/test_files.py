@@ -211,3 +211,27 @@ def test_landing_folder_lines(spark, scratch):
         fh.write(GOOD_TX + "\r\n" + "\n" + GOOD_TX + "\n")
     got = sorted((r["line_no"], r["line"]) for r in read_landing_folder(spark, folder).collect())
     assert got == [(1, GOOD_TX + "\r"), (2, ""), (3, GOOD_TX)]
+
+
+def test_landing_lines_numbered_across_splits(spark, scratch):
+    folder = os.path.join(scratch, "split_landing")
+    os.makedirs(folder)
+    big = [f"{i},line number {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    with open(os.path.join(folder, "transactions_batch_9.csv"), "w", newline="") as fh:
+        fh.write("\n".join(big) + "\n")
+    for k in range(3):
+        with open(os.path.join(folder, f"currencies_{k}.csv"), "w", newline="") as fh:
+            fh.write(f"small {k}\n\nend {k}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = read_landing_folder(spark, folder)
+        assert lines.rdd.getNumPartitions() > 3
+        got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = sorted(
+        [("transactions_batch_9.csv", i + 1, line) for i, line in enumerate(big)]
+        + [(f"currencies_{k}.csv", n + 1, text) for k in range(3) for n, text in enumerate([f"small {k}", "", f"end {k}"])]
+    )
+    assert got == expected
