@@ -32,6 +32,16 @@ class Refresh:
     days: DataFrame
 
 
+@dataclass
+class ScheduledRun:
+    """Outcome of one scheduled run: per-file load report, per-day refresh status, the mart."""
+
+    files: DataFrame
+    rejects: DataFrame
+    days: DataFrame
+    mart: DataFrame
+
+
 def refresh_mart_days(
     spark: SparkSession,
     transactions: DataFrame,
@@ -135,7 +145,7 @@ def run_files_to_mart(
     mart_path: str,
     start: str = settings.DEFAULT_START,
     end: str | None = settings.DEFAULT_END,
-) -> Refresh:
+) -> ScheduledRun:
     """One scheduled run: load new files into staging, then refresh the mart.
 
     New rows are appended under ``staging_root`` and read together with the
@@ -144,7 +154,7 @@ def run_files_to_mart(
     """
     tx_path = f"{staging_root}/staging_transactions"
     rate_path = f"{staging_root}/staging_currencies"
-    load_new_files(
+    loaded = load_new_files(
         spark,
         lines,
         read_ledger(spark, ledger_path, base_ledger),
@@ -156,7 +166,8 @@ def run_files_to_mart(
     )
     transactions = base_transactions.unionByName(_read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
     rates = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
-    return refresh_mart_days(spark, transactions, rates, mart_path, start, end)
+    refreshed = refresh_mart_days(spark, transactions, rates, mart_path, start, end)
+    return ScheduledRun(files=loaded.report, rejects=loaded.rejects, days=refreshed.days, mart=refreshed.mart)
 
 
 def _read_or_empty(spark: SparkSession, path: str, reader, like: DataFrame) -> DataFrame:

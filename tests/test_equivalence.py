@@ -228,3 +228,30 @@ def test_one_day_range_equals_that_day(spark, folder):
         row["cnt_accounts_make_transactions"],
         row["avg_transactions_per_account"],
     )
+
+
+def test_files_to_mart_equals_its_parts(spark, folder):
+    import pyspark.sql.functions as F
+
+    from ledgerlake import settings
+    from ledgerlake.operators import conversion, metrics
+    from ledgerlake.plans import mart
+
+    lines = tables.landing_lines(spark, folder)
+    unseen = file_plans.unseen_files(spark, folder).select("file_name")
+    new_lines = lines.join(unseen, "file_name", "left_semi")
+    new_tx = files.load_transactions_csv(new_lines).select(*tables.transactions(spark, folder).columns)
+    rate_lines = files.lines_of(new_lines, settings.ROUTE_CURRENCIES)
+    rate_rows = files.parse_rate_lines(rate_lines).where(F.col("reason").isNull())
+    decided = files.enforce_rate_key(
+        rate_rows, files.with_sequence(rate_lines.select("file_name").distinct()), tables.currencies(spark, folder)
+    )
+    new_rates = files.load_currencies_csv(new_lines).join(decided.where("accepted").select("file_name"), "file_name", "left_semi")
+    tx = tables.transactions(spark, folder).unionByName(new_tx)
+    rates = tables.currencies(spark, folder).unionByName(new_rates.select(*tables.currencies(spark, folder).columns))
+    computed = metrics.daily_global_metrics(conversion.transactions_dollars_view(tx, rates))
+    published = tables.published_mart(spark, folder)
+    october = computed.where(F.col("date_update").between(F.lit("2022-10-01").cast("date"), F.lit("2022-10-31").cast("date")))
+    expected = published.unionByName(october.join(published.select("date_update"), "date_update", "left_anti"))
+    got = mart.files_to_mart(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
