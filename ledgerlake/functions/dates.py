@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
-# ISO text ending in an explicit UTC offset after a time of day.
-_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?([+-])(\d{2}):?(\d{2})$"
+# ISO text ending in an explicit UTC offset (+hh:mm, -hh:mm, +hhmm) after a
+# time of day; group 1 is the offset.
+_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?([+-]\d{2}:?\d{2})$"
 
 # The landing files' time layout: yyyy-MM-dd HH:mm:ss with an optional fraction.
 FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
@@ -49,13 +50,12 @@ def iso_text_to_utc(text: Column | str) -> Column:
     """
     text = _col(text)
     base = text.try_cast("timestamp_ntz")
-    sign = F.regexp_extract(text, _OFFSET_PATTERN, 1)
-    hours = F.regexp_extract(text, _OFFSET_PATTERN, 2)
-    minutes = F.regexp_extract(text, _OFFSET_PATTERN, 3)
-    offset_seconds = (hours.try_cast("int") * 3600 + minutes.try_cast("int") * 60) * F.when(
-        sign == "-", F.lit(-1)
-    ).otherwise(F.lit(1))
-    return F.when(sign == "", base).otherwise(F.timestamp_add("SECOND", -offset_seconds, base))
+    offset = F.regexp_extract(text, _OFFSET_PATTERN, 1)
+    hours = F.substring(offset, 2, 2).try_cast("int")
+    minutes = F.substring(offset, -2, 2).try_cast("int")
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    shifted = F.timestamp_add("SECOND", -(hours * 3600 + minutes * 60) * sign, base)
+    return F.when(offset == "", base).otherwise(shifted)
 
 
 def file_time_to_ntz(text: Column | str) -> Column:
