@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import settings
-from ledgerlake.operators import calendar, conversion, metrics, quality
+from ledgerlake.operators import calendar, conversion, metrics, quality, reconcile
 from ledgerlake.sources import tables
 
 
@@ -70,8 +70,6 @@ def missing_mart_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_message_and_file_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Operations delivered through the topic matched against those in landing files."""
-    from ledgerlake.operators import reconcile
-
     return reconcile.reconcile_topic_and_files(
         tables.topic_records(spark, folder), tables.landing_lines(spark, folder)
     )
