@@ -19,7 +19,7 @@ from ledgerlake import schemas, settings
 from ledgerlake.plans.ingest import load_new_files, load_topic, read_ledger
 from ledgerlake.plans.mart import refresh_mart_days
 from ledgerlake.session import apply_recommended_conf
-from ledgerlake.sinks.mart import mart_exists
+from ledgerlake.sinks.mart import table_exists
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import landing, topic
 
@@ -35,7 +35,7 @@ def _options(pairs: list[str]) -> dict[str, str]:
 
 
 def _staged(spark: SparkSession, path: str, reader, schema) -> DataFrame:
-    if mart_exists(spark, path):
+    if table_exists(spark, path):
         return reader(spark, path).drop("day")
     return spark.createDataFrame([], schema)
 

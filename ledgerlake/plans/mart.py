@@ -171,7 +171,7 @@ def run_files_to_mart(
 
 
 def _read_or_empty(spark: SparkSession, path: str, reader, like: DataFrame) -> DataFrame:
-    if mart_sink.mart_exists(spark, path):
+    if mart_sink.table_exists(spark, path):
         return reader(spark, path).select(*like.columns)
     return spark.createDataFrame([], like.schema)
 

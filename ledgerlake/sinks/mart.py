@@ -24,7 +24,7 @@ def conform_mart(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART.fields])
 
 
-def mart_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +37,7 @@ def mart_exists(spark: SparkSession, path: str) -> bool:
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart table with its declared schema and column order."""
-    if not mart_exists(spark, path):
+    if not table_exists(spark, path):
         return spark.createDataFrame([], MART)
     return spark.read.schema(MART).parquet(path).select(*MART_COLUMNS)
 
