@@ -1,0 +1 @@
+"""Column expressions: zone-independent dates, exact decimal arithmetic, name and text rules."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transforms: conversion, metrics, quality, calendar, messages, files."""

@@ -1,0 +1 @@
+"""Writers: staging table layouts, the insert-only mart merge, JDBC append."""

@@ -1,0 +1 @@
+"""Readers: staged Parquet tables, the message topic, the landing folder."""

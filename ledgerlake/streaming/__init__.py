@@ -1,0 +1 @@
+"""Structured Streaming jobs over the message topic and the landing folder."""
