@@ -77,6 +77,7 @@ def files_to_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ledgerlake")
+    p.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     sub = p.add_subparsers(dest="job", required=True)
 
     def staging(sp):
@@ -113,7 +114,10 @@ JOBS = {"ingest-files": ingest_files, "ingest-topic": ingest_topic, "refresh-mar
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"ledgerlake {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ledgerlake {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     apply_recommended_conf(spark)
     JOBS[args.job](spark, args).show(200, truncate=False)
     return 0
