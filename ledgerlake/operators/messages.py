@@ -38,14 +38,13 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     kept); payload is the payload's JSON text.
     """
     env = F.from_json(value_text(), schemas.ENVELOPE)
-    decoded = records.select(*_ID, env.alias("_e")).select(
+    return records.select(*_ID, env.alias("_e")).select(
         *_ID,
         F.col("_e.object_id").alias("object_id"),
         F.col("_e.object_type").alias("object_type"),
         iso_text_to_utc(F.col("_e.sent_dttm")).alias("sent_dttm"),
         F.col("_e.payload").alias("payload"),
     )
-    return settle_columns(decoded)
 
 
 def route_column(
@@ -61,9 +60,8 @@ def route_column(
 
 def route_messages(decoded: DataFrame) -> DataFrame:
     """Decoded records with an exact CURRENCY or TRANSACTION tag and their payload."""
-    return decoded.select(*_ID, route_column(F.col("object_type")).alias("route"), "payload").where(
-        F.col("route").isNotNull()
-    )
+    routes = settle_columns(decoded.select(*_ID, route_column(F.col("object_type")).alias("route"), "payload"))
+    return routes.where(F.col("route").isNotNull())
 
 
 def parse_currency_struct(payload: Column) -> Column:
@@ -210,11 +208,13 @@ def unroutable_messages(records: DataFrame) -> DataFrame:
     """Records no staging table receives, with the reason."""
     text = value_text()
     env = F.from_json(text, schemas.ENVELOPE)
-    base = records.select(
-        *_ID,
-        F.col("value").isNull().alias("_null"),
-        is_json_object(text).alias("_obj"),
-        env.getField("object_type").alias("_type"),
+    base = settle_columns(
+        records.select(
+            *_ID,
+            F.col("value").isNull().alias("_null"),
+            is_json_object(text).alias("_obj"),
+            env.getField("object_type").alias("_type"),
+        )
     )
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
@@ -242,7 +242,7 @@ def message_type_counts(decoded: DataFrame) -> DataFrame:
 
 def message_delay_by_day(records: DataFrame, late_after_seconds: int = settings.LATE_AFTER_SECONDS) -> DataFrame:
     """Send delay per event day computed in one pass over the records (no self-join)."""
-    decoded = decode_envelope(records)
+    decoded = settle_columns(decode_envelope(records).select(*_ID, "object_type", "sent_dttm", "payload"))
     routed = decoded.where(route_column(F.col("object_type")) == settings.ROUTE_TRANSACTIONS)
     parsed = routed.select(*_ID, "sent_dttm", parse_transaction_struct(F.col("payload")).alias("_p")).select(
         *_ID, "sent_dttm", *_transaction_fields("_p").values()
