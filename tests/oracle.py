@@ -15,6 +15,8 @@ TABLES = (
     "drop_lines",
     "fetched_files",
     "topic_messages",
+    "events",
+    "nation",
 )
 
 
