@@ -255,3 +255,20 @@ def test_files_to_mart_equals_its_parts(spark, folder):
     expected = published.unionByName(october.join(published.select("date_update"), "date_update", "left_anti"))
     got = mart.files_to_mart(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_topic_load_keeps_every_record_once(spark, folder, scratch):
+    from ledgerlake.operators import messages as message_ops
+    from ledgerlake.sources import topic
+
+    records = topic.read_recorded_topic(spark, tables.table_path(folder, "topic_messages"))
+    ingest.write_topic_load(records, f"{scratch}/load")
+    loaded = ingest.read_topic_load(spark, f"{scratch}/load")
+    assert loaded.count() == records.count()
+    quarantined = {
+        (r["partition"], r["offset"]): r["reason"] for r in loaded.where("disposition = 'quarantine'").collect()
+    }
+    unroutable = {(r["partition"], r["offset"]): r["reason"] for r in message_ops.unroutable_messages(records).collect()}
+    assert all(quarantined.get(key) == reason for key, reason in unroutable.items())
+    accepted = loaded.where("disposition != 'quarantine'").count()
+    assert accepted + len(quarantined) == records.count()
