@@ -41,12 +41,13 @@ def _staged(spark: SparkSession, path: str, reader, schema) -> DataFrame:
 
 
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = landing.read_landing_folder(spark, args.landing)
+    ledger = read_ledger(spark, args.ledger)
+    lines = landing.read_new_landing_files(spark, args.landing, ledger)
     stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
     result = load_new_files(
         spark,
         lines,
-        read_ledger(spark, args.ledger),
+        ledger,
         stored,
         f"{args.staging}/transactions",
         f"{args.staging}/currencies",

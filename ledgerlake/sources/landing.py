@@ -64,12 +64,29 @@ def read_landing_folder(spark: SparkSession, folder: str, name_glob: str | None
     return number_lines(raw).select(*[f.name for f in LINES.fields])
 
 
+def read_new_landing_files(spark: SparkSession, folder: str, ledger: DataFrame) -> DataFrame:
+    """Numbered lines of the files in ``folder`` that the fetch ledger does not hold.
+
+    Names are listed without reading contents and anti-joined with the
+    ledger; only the new files are then read.  The list of new paths (one
+    name per file, like Spark's own file listing) is the only thing that
+    reaches the driver.
+    """
+    listing = list_landing_folder(spark, folder).select("file_name", "path")
+    fresh = listing.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    paths = sorted(row["path"] for row in fresh.select("path").toLocalIterator())
+    if not paths:
+        return spark.createDataFrame([], LINES)
+    raw = _raw_lines(spark.read.text(paths, lineSep="\n"))
+    return number_lines(raw).select(*[f.name for f in LINES.fields])
+
+
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Names of the files in the folder (contents are not read)."""
     return (
         spark.read.format("binaryFile")
         .load(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"))
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("path"))
     )
 
 

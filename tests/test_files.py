@@ -235,3 +235,20 @@ def test_landing_lines_numbered_across_splits(spark, scratch):
         + [(f"currencies_{k}.csv", n + 1, text) for k in range(3) for n, text in enumerate([f"small {k}", "", f"end {k}"])]
     )
     assert got == expected
+
+
+def test_only_new_landing_files_are_read(spark, scratch):
+    from ledgerlake.sources.landing import read_new_landing_files
+
+    folder = os.path.join(scratch, "incremental")
+    os.makedirs(folder)
+    for name in ("transactions_batch_1.csv", "transactions_batch_2.csv"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(GOOD_TX + "\n")
+    ledger = spark.createDataFrame([("transactions_batch_1.csv", dt.datetime(2022, 10, 2))], schemas.LEDGER)
+    got = [(r["file_name"], r["line_no"]) for r in read_new_landing_files(spark, folder, ledger).collect()]
+    assert got == [("transactions_batch_2.csv", 1)]
+    everything = spark.createDataFrame(
+        [(n, dt.datetime(2022, 10, 2)) for n in ("transactions_batch_1.csv", "transactions_batch_2.csv")], schemas.LEDGER
+    )
+    assert read_new_landing_files(spark, folder, everything).count() == 0
