@@ -130,3 +130,13 @@ def test_landing_stream_reads_each_file_once(spark, scratch):
     with open(f"{landing}/currencies_2.csv", "w") as fh:
         fh.write("410,420,2022-10-01 00:00:00,0.80\n")
     assert run() == [("currencies_2.csv", 1), ("transactions_batch_1.csv", 1)]
+
+
+def test_kafka_readers_require_caller_settings(spark):
+    for reader in (topic.read_kafka, topic.read_kafka_stream):
+        for options in ({}, {"kafka.bootstrap.servers": "broker:9092"}):
+            try:
+                reader(spark, options)
+            except ValueError:
+                continue
+            raise AssertionError("missing connection settings must be refused")
