@@ -37,7 +37,11 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     sent_dttm is read as a UTC wall-clock time (offsets converted, microseconds
     kept); payload is the payload's JSON text.
     """
-    env = F.from_json(value_text(), schemas.ENVELOPE)
+    text = value_text()
+    # Fields count only when the whole value is a JSON object: the parser's
+    # partial results for a broken value can otherwise depend on which fields
+    # a query happens to read.
+    env = F.when(is_json_object(text), F.from_json(text, schemas.ENVELOPE))
     return records.select(*_ID, env.alias("_e")).select(
         *_ID,
         F.col("_e.object_id").alias("object_id"),
@@ -156,12 +160,12 @@ def staged_records(records: DataFrame) -> DataFrame:
         *_ID,
         F.col("value").isNull().alias("_null_value"),
         text.alias("_text"),
-        F.from_json(text, schemas.ENVELOPE).alias("_e"),
+        F.when(is_json_object(text), F.from_json(text, schemas.ENVELOPE)).alias("_e"),
     )
     routed = envelopes.select(
         *_ID,
         "_null_value",
-        "_text",
+        F.col("_e").isNull().alias("_e_missing"),
         F.col("_e.payload").alias("payload"),
         route_column(F.col("_e.object_type")).alias("route"),
     )
@@ -170,7 +174,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     parsed = routed.select(
         *_ID,
         "_null_value",
-        "_text",
+        "_e_missing",
         "route",
         "payload",
         F.when(is_tx, parse_transaction_struct(F.col("payload"))).alias("_t"),
@@ -180,13 +184,13 @@ def staged_records(records: DataFrame) -> DataFrame:
     fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
     columns = [fields[name] for name in STAGED_COLUMNS]
     corrupt = F.coalesce(F.col("_t._corrupt"), F.col("_r._corrupt"))
-    flat = parsed.select(*_ID, "_null_value", "_text", "route", "payload", corrupt.alias("_corrupt"), *columns)
+    flat = parsed.select(*_ID, "_null_value", "_e_missing", "route", "payload", corrupt.alias("_corrupt"), *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
     reason = (
         F.when(F.col("_null_value"), F.lit("null_value"))
-        .when(F.col("route").isNull() & ~is_json_object(F.col("_text")), F.lit("not_json"))
+        .when(F.col("_e_missing"), F.lit("not_json"))
         .when(F.col("route").isNull(), F.lit("unknown_type"))
         .when(F.col("payload").isNull(), F.lit("broken_payload"))
         .when(F.col("_corrupt").isNotNull() & ~is_json_object(F.col("payload")), F.lit("broken_payload"))
@@ -213,7 +217,7 @@ def unroutable_messages(records: DataFrame) -> DataFrame:
             *_ID,
             F.col("value").isNull().alias("_null"),
             is_json_object(text).alias("_obj"),
-            env.getField("object_type").alias("_type"),
+            F.when(is_json_object(text), env.getField("object_type")).alias("_type"),
         )
     )
     reason = (

@@ -434,6 +434,50 @@ WHERE r.rk > 1
 """
 
 
+# Topic records as JSON envelopes: a value that is not UTF-8 text holding a
+# JSON object has no envelope.
+_ENVELOPE_CTES = """
+raw AS (SELECT "partition", "offset", value, try(decode(value)) AS txt FROM topic_messages),
+env AS (
+  SELECT "partition", "offset", value,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj
+  FROM raw
+),
+typed AS (SELECT *, json_extract_string(obj, '$.object_type') AS object_type FROM env)
+"""
+
+MESSAGE_TYPE_COUNTS_SQL = f"""WITH {_ENVELOPE_CTES}
+SELECT object_type, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT json_extract_string(obj, '$.object_id')) AS BIGINT) AS distinct_object_ids
+FROM typed GROUP BY 1
+"""
+
+UNROUTABLE_MESSAGES_SQL = f"""WITH {_ENVELOPE_CTES}
+SELECT "partition", "offset",
+       CASE WHEN obj IS NOT NULL THEN object_type END AS object_type,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN obj IS NULL THEN 'not_json' ELSE 'unknown_type' END AS reason
+FROM typed
+WHERE obj IS NULL OR object_type IS NULL OR object_type NOT IN ('CURRENCY', 'TRANSACTION')
+"""
+
+BROKEN_PAYLOADS_SQL = f"""WITH {_ENVELOPE_CTES},
+routed AS (
+  SELECT "partition", "offset",
+         CASE object_type WHEN 'CURRENCY' THEN 'currencies' WHEN 'TRANSACTION' THEN 'transactions' END AS route,
+         json_extract(obj, '$.payload') AS p
+  FROM typed WHERE obj IS NOT NULL
+),
+inner_text AS (
+  SELECT *, CASE WHEN json_type(p) = 'VARCHAR' THEN json_extract_string(p, '$') END AS s FROM routed
+)
+SELECT "partition", "offset", route FROM inner_text
+WHERE route IS NOT NULL AND NOT (
+  coalesce(json_type(p) = 'OBJECT', false)
+  OR CASE WHEN s IS NOT NULL AND json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END
+)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -475,4 +519,7 @@ def reference_queries() -> dict[str, str]:
         "load_currencies_csv": LOAD_CURRENCIES_CSV_SQL,
         "csv_reject_report": CSV_REJECT_REPORT_SQL,
         "topic_redeliveries": TOPIC_REDELIVERIES_SQL,
+        "message_type_counts": MESSAGE_TYPE_COUNTS_SQL,
+        "unroutable_messages": UNROUTABLE_MESSAGES_SQL,
+        "broken_payloads": BROKEN_PAYLOADS_SQL,
     }
