@@ -69,12 +69,27 @@ def route_messages(decoded: DataFrame) -> DataFrame:
 
 
 def parse_currency_struct(payload: Column) -> Column:
-    """The rate payload as a struct (fields bind by name; unknown ones are ignored)."""
-    return F.from_json(payload, schemas.CURRENCY_PAYLOAD, schemas.PAYLOAD_OPTIONS)
+    """The rate payload as a struct (fields bind by name; unknown ones are ignored).
+
+    Null unless the payload is a whole JSON object, so a truncated payload
+    never yields partial fields, whichever fields a query reads.
+    """
+    return F.when(is_json_object(payload), F.from_json(payload, schemas.CURRENCY_PAYLOAD, schemas.PAYLOAD_OPTIONS))
 
 
 def parse_transaction_struct(payload: Column) -> Column:
-    """The transaction payload as a struct (fields bind by name; unknown ones are ignored)."""
+    """The transaction payload as a struct (fields bind by name; unknown ones are ignored).
+
+    Null unless the payload is a whole JSON object (see parse_currency_struct).
+    """
+    return F.when(is_json_object(payload), F.from_json(payload, schemas.TRANSACTION_PAYLOAD, schemas.PAYLOAD_OPTIONS))
+
+
+def _currency_json(payload: Column) -> Column:
+    return F.from_json(payload, schemas.CURRENCY_PAYLOAD, schemas.PAYLOAD_OPTIONS)
+
+
+def _transaction_json(payload: Column) -> Column:
     return F.from_json(payload, schemas.TRANSACTION_PAYLOAD, schemas.PAYLOAD_OPTIONS)
 
 
@@ -171,20 +186,21 @@ def staged_records(records: DataFrame) -> DataFrame:
     )
     is_tx = F.col("route") == settings.ROUTE_TRANSACTIONS
     is_rate = F.col("route") == settings.ROUTE_CURRENCIES
-    parsed = routed.select(
+    checked = routed.withColumn("_payload_ok", F.when(F.col("route").isNotNull(), is_json_object(F.col("payload"))))
+    parsed = checked.select(
         *_ID,
         "_null_value",
         "_e_missing",
         "route",
         "payload",
-        F.when(is_tx, parse_transaction_struct(F.col("payload"))).alias("_t"),
-        F.when(is_rate, parse_currency_struct(F.col("payload"))).alias("_r"),
+        "_payload_ok",
+        F.when(is_tx & F.col("_payload_ok"), _transaction_json(F.col("payload"))).alias("_t"),
+        F.when(is_rate & F.col("_payload_ok"), _currency_json(F.col("payload"))).alias("_r"),
     )
     fields = {**_transaction_fields("_t"), **_currency_fields("_r")}
     fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
     columns = [fields[name] for name in STAGED_COLUMNS]
-    corrupt = F.coalesce(F.col("_t._corrupt"), F.col("_r._corrupt"))
-    flat = parsed.select(*_ID, "_null_value", "_e_missing", "route", "payload", corrupt.alias("_corrupt"), *columns)
+    flat = parsed.select(*_ID, "_null_value", "_e_missing", "route", "payload", "_payload_ok", *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
@@ -192,8 +208,7 @@ def staged_records(records: DataFrame) -> DataFrame:
         F.when(F.col("_null_value"), F.lit("null_value"))
         .when(F.col("_e_missing"), F.lit("not_json"))
         .when(F.col("route").isNull(), F.lit("unknown_type"))
-        .when(F.col("payload").isNull(), F.lit("broken_payload"))
-        .when(F.col("_corrupt").isNotNull() & ~is_json_object(F.col("payload")), F.lit("broken_payload"))
+        .when(~F.col("_payload_ok"), F.lit("broken_payload"))
         .when(is_tx, transaction_reject_reason())
         .when(is_rate, rate_reject_reason())
     )
