@@ -49,8 +49,10 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COP
     level = (F.sum("source_size").over(whole) * share - F.coalesce(F.sum("stop").over(running), F.lit(0.0))) / (
         F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(running), F.lit(0.0))
     )
-    levels = weighed.withColumn("level", level)
-    open_level = F.min(F.when(F.col("level") <= F.col("stop") / F.col("weight"), F.col("level"))).over(whole)
+    levels = weighed.withColumn("level", level).withColumn("place", F.row_number().over(by_fill))
+    # The first source that does not stop at its limit sets the level for all that follow it.
+    open_level = F.min(F.when(F.col("level") <= F.col("stop") / F.col("weight"), F.struct("place", "level"))).over(whole)
+    open_level = open_level["level"]
     return levels.select(
         "source",
         "source_size",
