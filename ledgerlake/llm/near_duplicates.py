@@ -173,16 +173,22 @@ def verified(pairs: DataFrame, texts: DataFrame, job: str) -> DataFrame:
 
 
 def close_in_block(rows: pd.DataFrame, min_agreement: float) -> pd.DataFrame:
-    """Pairs of different groups in one block whose signatures agree enough, at most three per two groups."""
+    """Pairs of different groups in one block whose signatures agree enough, at most three per two groups.
+
+    Documents that share several buckets are paired in the bucket of their first common band only.
+    """
     marks = np.frombuffer(b"".join(rows["signature"]), "uint8").reshape(len(rows), COMPONENTS)
+    bands, bucket = np.stack(rows["bands"].to_numpy()), rows["bucket"].iloc[0]
     ids, groups, blocks = (rows[name].to_numpy() for name in ("id", "group", "block"))
     one_block = rows["i"].iloc[0] == rows["j"].iloc[0]
     found = []
     for at in range(len(rows) - 1):
         agreement = (marks[at + 1 :] == marks[at]).mean(axis=1)
         near = (agreement >= min_agreement) & (groups[at + 1 :] != groups[at])
-        near &= one_block | (blocks[at + 1 :] != blocks[at])
-        found += [(ids[at], ids[k + at + 1], groups[at], groups[k + at + 1], agreement[k]) for k in np.flatnonzero(near)]
+        near = np.flatnonzero(near & (one_block | (blocks[at + 1 :] != blocks[at])))
+        first = (bands[near + at + 1] == bands[at]).argmax(axis=1)
+        near = near[bands[at][first] == bucket]
+        found += [(ids[at], ids[k + at + 1], groups[at], groups[k + at + 1], agreement[k]) for k in near]
     pairs = pd.DataFrame(found, columns=["a", "b", "group_a", "group_b", "agreement"])
     swap = pairs["group_a"] > pairs["group_b"]
     pairs.loc[swap, ["a", "b", "group_a", "group_b"]] = pairs.loc[swap, ["b", "a", "group_b", "group_a"]].to_numpy()
@@ -229,11 +235,13 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame, min_similarity
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", "id", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .join(signatures.select("id", "signature"), "id")
+        .join(signatures.select("id", "signature", "bands"), "id")
     )
+    # The share of equal components scatters around the similarity; 2.5 deviations below it still count.
+    min_agreement = min_similarity - 2.5 * (min_similarity * (1 - min_similarity) / COMPONENTS) ** 0.5
     tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     close = open_members.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(
-        lambda rows: close_in_block(rows, min_similarity - 0.1), "a long, b long"
+        lambda rows: close_in_block(rows, min_agreement), "a long, b long"
     )
     close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     further = verified(close, texts, "open-pairs")
