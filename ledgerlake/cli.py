@@ -16,9 +16,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas, settings
-from ledgerlake.plans.ingest import load_new_files, load_topic, read_ledger
+from ledgerlake.plans.ingest import load_new_files, load_topic, read_ledger, stage_topic_rows
 from ledgerlake.plans.mart import refresh_mart_days
-from ledgerlake.session import apply_recommended_conf
+from ledgerlake.session import apply_recommended_conf, new_run_folder
 from ledgerlake.sinks.mart import table_exists
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import landing, topic
@@ -36,7 +36,7 @@ def _options(pairs: list[str]) -> dict[str, str]:
 
 def _staged(spark: SparkSession, path: str, reader, schema) -> DataFrame:
     if table_exists(spark, path):
-        return reader(spark, path).drop("day")
+        return reader(spark, path)
     return spark.createDataFrame([], schema)
 
 
@@ -48,7 +48,7 @@ def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         spark,
         lines,
         ledger,
-        stored,
+        stored.drop("day"),
         f"{args.staging}/transactions",
         f"{args.staging}/currencies",
         f"{args.staging}/rejects",
@@ -62,7 +62,10 @@ def ingest_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         records = topic.read_recorded_topic(spark, args.recorded)
     else:
         records = topic.read_kafka(spark, _options(args.kafka_option))
-    return load_topic(spark, records, args.staging).groupBy("target").count()
+    accepted = load_topic(spark, records, f"{new_run_folder(spark, 'ingest-topic')}/messages")
+    stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
+    stage_topic_rows(accepted, f"{args.staging}/transactions", f"{args.staging}/currencies", stored)
+    return accepted.groupBy("target").count()
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,7 +100,7 @@ def parser() -> argparse.ArgumentParser:
     staging(f)
     files(f)
     t = sub.add_parser("ingest-topic")
-    t.add_argument("--staging", required=True, help="folder of the topic load")
+    staging(t)
     t.add_argument("--kafka-option", action="append", default=[], help="reader option key=value (repeatable)")
     t.add_argument("--recorded", help="read a recorded topic (Parquet) instead of Kafka")
     r = sub.add_parser("refresh-mart")

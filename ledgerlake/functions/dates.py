@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
-# ISO text ending in an explicit UTC offset (+hh:mm, -hh:mm, +hhmm) after a
+# ISO text ending in an explicit UTC offset (+hh:mm, -hh:mm, +hhmm, +hh) after a
 # time of day; group 1 is the offset.
-_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?([+-]\d{2}:?\d{2})$"
+_OFFSET_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?([+-]\d{2}(?::?\d{2})?)\z"
 
 # The landing files' time layout: yyyy-MM-dd HH:mm:ss with an optional fraction.
-FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +52,7 @@ def iso_text_to_utc(text: Column | str) -> Column:
     base = text.try_cast("timestamp_ntz")
     offset = F.regexp_extract(text, _OFFSET_PATTERN, 1)
     hours = F.substring(offset, 2, 2).try_cast("int")
-    minutes = F.substring(offset, -2, 2).try_cast("int")
+    minutes = F.when(F.length(offset) > 3, F.substring(offset, -2, 2).try_cast("int")).otherwise(0)
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     shifted = F.timestamp_add("SECOND", -(hours * 3600 + minutes * 60) * sign, base)
     return F.when(offset == "", base).otherwise(shifted)

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from ledgerlake import settings
 
 # A UUID as text: 8-4-4-4-12 hexadecimal digits, either letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def first_number_in_name(name: Column) -> Column:
-    """The first run of ASCII digits in a name as an integer, or -1 without digits."""
+    """The first run of ASCII digits in a name as an integer, or -1 without digits.
+
+    A number beyond 64 bits counts as the largest one, so that it sorts last.
+    """
     digits = F.regexp_extract(name, r"([0-9]+)", 1)
     # Strip leading zeros so very long zero-padded runs still parse.
     value = F.regexp_replace(digits, r"^0+(?=[0-9])", "").try_cast("bigint")
+    value = F.coalesce(value, F.lit(2**63 - 1))
     return F.when(digits == "", F.lit(-1).cast("bigint")).otherwise(value)
 
 
@@ -42,7 +46,7 @@ def longer_than(text: Column, limit: int) -> Column:
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def empty_to_null(text: Column) -> Column:

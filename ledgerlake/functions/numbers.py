@@ -16,8 +16,8 @@ _MAX_AMOUNT = "9999999999999999.99"
 _MAX_RATE = "999.99"
 
 # Decimal digits with an optional sign and fraction, nothing else.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def divide_money(amount: Column, rate: Column) -> Column:

@@ -27,8 +27,13 @@ def value_text(value: Column | None = None) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a valid JSON object (null-safe)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one valid JSON object and nothing else (null-safe).
+
+    The parser stops after the first value; as the only element of an array,
+    the text may not go on after it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas, settings
@@ -28,6 +29,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted rows of earlier micro-batches; the folder may hold no file yet."""
+    columns = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    for name in STAGED_COLUMNS:
+        columns.append((schemas.TRANSACTIONS if name in TRANSACTION_COLUMNS else schemas.RATES)[name])
+    partitions = [T.StructField("batch_id", T.LongType()), T.StructField("target", T.StringType())]
+    return spark.read.schema(T.StructType(columns + partitions)).parquet(path)
+
+
 def _staged_shape(df: DataFrame, target: str) -> DataFrame:
     cols = []
     for name in STAGED_COLUMNS:
@@ -54,7 +64,7 @@ def stage_landing_batch(
     known = stored_rates.select(*RATE_COLUMNS)
     if _exists(spark, earlier):
         previous = (
-            spark.read.parquet(earlier)
+            _read_accepted(spark, earlier)
             .where((F.col("target") == settings.ROUTE_CURRENCIES) & (F.col("batch_id") < batch_id))
             .select(*RATE_COLUMNS)
         )
@@ -118,4 +128,4 @@ def read_landing_ingest(spark: SparkSession, output: str) -> DataFrame:
             field = (schemas.TRANSACTIONS if name in TRANSACTION_COLUMNS else schemas.RATES)[name]
             empty = empty.withColumn(name, F.lit(None).cast(field.dataType))
         return empty
-    return spark.read.parquet(path).select("target", "file_name", "line_no", *STAGED_COLUMNS)
+    return _read_accepted(spark, path).select("target", "file_name", "line_no", *STAGED_COLUMNS)

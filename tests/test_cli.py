@@ -4,7 +4,9 @@ import os
 
 import pyarrow.parquet as pq
 
-from ledgerlake import cli
+from ledgerlake import cli, schemas
+from ledgerlake.operators.conversion import restrict_days
+from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from tests.conftest import data_dir
 from tests.test_files import GOOD_TX
 
@@ -34,3 +36,20 @@ def test_ingest_recorded_topic(spark, scratch):
     counts = {r["target"]: r["count"] for r in run(spark, ["ingest-topic", "--staging", f"{scratch}/topic", "--recorded", source]).collect()}
     assert sum(counts.values()) <= pq.read_metadata(source).num_rows
     assert set(counts) == {"transactions", "currencies"}
+
+
+def test_topic_rows_reach_the_mart(spark, scratch):
+    source = os.path.join(data_dir("sf0.001"), "topic_messages.parquet")
+    run(spark, ["ingest-topic", "--staging", f"{scratch}/staging", "--recorded", source])
+    rates = read_staging_currencies(spark, f"{scratch}/staging/currencies")
+    assert rates.count() == rates.select("date_update", "currency_code", "currency_code_with").distinct().count() > 0
+    days = run(spark, ["refresh-mart", "--staging", f"{scratch}/staging", "--mart", f"{scratch}/mart"])
+    assert days.where("status = 'inserted'").count() > 0
+
+
+def test_refresh_reads_only_the_days_of_its_range(spark, scratch):
+    source = os.path.join(data_dir("sf0.001"), "topic_messages.parquet")
+    run(spark, ["ingest-topic", "--staging", f"{scratch}/staging", "--recorded", source])
+    staged = cli._staged(spark, f"{scratch}/staging/transactions", read_staging_transactions, schemas.TRANSACTIONS)
+    plan = restrict_days(staged, "2022-10-03", "2022-10-04")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
