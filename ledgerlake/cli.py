@@ -43,12 +43,11 @@ def _staged(spark: SparkSession, path: str, reader, schema) -> DataFrame:
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     ledger = read_ledger(spark, args.ledger)
     lines = landing.read_new_landing_files(spark, args.landing, ledger)
-    stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
     result = load_new_files(
         spark,
         lines,
         ledger,
-        stored.drop("day"),
+        spark.createDataFrame([], schemas.RATES),
         f"{args.staging}/transactions",
         f"{args.staging}/currencies",
         f"{args.staging}/rejects",

@@ -8,6 +8,9 @@ receive them as pushed filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,9 +160,19 @@ def _restrict(df: DataFrame, time_column: str, start_day: str, end_day: str) ->
     return df.where(in_range)
 
 
-def restrict_days(transactions: DataFrame, start_day: str, end_day: str) -> DataFrame:
-    """Transactions whose event day lies in [start_day, end_day], as a pushable range filter."""
-    return _restrict(transactions, "transaction_dt", start_day, end_day)
+def restrict_days(
+    transactions: DataFrame, start_day: str, end_day: str, except_days: Sequence[date] = ()
+) -> DataFrame:
+    """Transactions whose event day lies in [start_day, end_day] but is none of ``except_days``.
+
+    The range is a pushable filter; in a day-partitioned table, folders of
+    excepted days are not opened either.
+    """
+    kept = _restrict(transactions, "transaction_dt", start_day, end_day)
+    if not except_days:
+        return kept
+    day = F.col("day") if "day" in kept.columns else calendar_day("transaction_dt")
+    return kept.where(~day.isin(*except_days))
 
 
 def restrict_rate_days(rates: DataFrame, start_day: str, end_day: str) -> DataFrame:

@@ -36,6 +36,19 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
+def _envelope(text: Column) -> Column:
+    """The envelope struct of a value that is a JSON object, else null.
+
+    An object payload is turned into text by way of doubles, which hold 15
+    digits.  Where a value has a longer number, its payload text is taken from
+    a parse that keeps decimals.
+    """
+    env = F.from_json(text, schemas.ENVELOPE)
+    exact = F.try_variant_get(F.try_parse_json(text), "$.payload", "string")
+    payload = F.when(text.rlike("[0-9.]{16,}"), exact)
+    return F.when(is_json_object(text), env.withField("payload", F.coalesce(payload, env.getField("payload"))))
+
+
 def decode_envelope(records: DataFrame) -> DataFrame:
     """The four envelope fields of every record (all null when undecodable).
 
@@ -46,8 +59,7 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     # Fields count only when the whole value is a JSON object: the parser's
     # partial results for a broken value can otherwise depend on which fields
     # a query happens to read.
-    env = F.when(is_json_object(text), F.from_json(text, schemas.ENVELOPE))
-    return records.select(*_ID, env.alias("_e")).select(
+    return records.select(*_ID, _envelope(text).alias("_e")).select(
         *_ID,
         F.col("_e.object_id").alias("object_id"),
         F.col("_e.object_type").alias("object_type"),
@@ -170,7 +182,8 @@ def staged_records(records: DataFrame) -> DataFrame:
     """Every record with its disposition and, when accepted, its staging columns.
 
     disposition is the staging table (``currencies``/``transactions``) for an
-    accepted record and ``quarantine`` otherwise, with a reason.  One pass over
+    accepted record and ``quarantine`` otherwise, with a reason and the value as
+    sent, so that it can be repaired when the topic no longer has it.  One pass over
     the records feeds both staging tables and the quarantine.  Each value is
     parsed once as an envelope and its payload once, with the schema of its
     route only; validity checks re-parse only unrouted or corrupt records.
@@ -178,13 +191,12 @@ def staged_records(records: DataFrame) -> DataFrame:
     text = value_text()
     envelopes = records.select(
         *_ID,
-        F.col("value").isNull().alias("_null_value"),
-        text.alias("_text"),
-        F.when(is_json_object(text), F.from_json(text, schemas.ENVELOPE)).alias("_e"),
+        "value",
+        _envelope(text).alias("_e"),
     )
     routed = envelopes.select(
         *_ID,
-        "_null_value",
+        "value",
         F.col("_e").isNull().alias("_e_missing"),
         F.col("_e.payload").alias("payload"),
         route_column(F.col("_e.object_type")).alias("route"),
@@ -194,7 +206,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     checked = routed.withColumn("_payload_ok", F.when(F.col("route").isNotNull(), is_json_object(F.col("payload"))))
     parsed = checked.select(
         *_ID,
-        "_null_value",
+        "value",
         "_e_missing",
         "route",
         "payload",
@@ -205,12 +217,12 @@ def staged_records(records: DataFrame) -> DataFrame:
     fields = {**_transaction_fields("_t"), **_currency_fields("_r")}
     fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
     columns = [fields[name] for name in STAGED_COLUMNS]
-    flat = parsed.select(*_ID, "_null_value", "_e_missing", "route", "payload", "_payload_ok", *columns)
+    flat = parsed.select(*_ID, "value", "_e_missing", "route", "payload", "_payload_ok", *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
     reason = (
-        F.when(F.col("_null_value"), F.lit("null_value"))
+        F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_e_missing"), F.lit("not_json"))
         .when(F.col("route").isNull(), F.lit("unknown_type"))
         .when(~F.col("_payload_ok"), F.lit("broken_payload"))
@@ -224,6 +236,7 @@ def staged_records(records: DataFrame) -> DataFrame:
             F.col("route").alias("target"),
             *_ID,
             *STAGED_COLUMNS,
+            F.when(reason.isNotNull(), F.col("value")).alias("value"),
         )
     )
 

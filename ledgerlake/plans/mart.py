@@ -1,6 +1,6 @@
 """Mart jobs: write, merge insert-only, refresh a date range, and the full run.
 
-The refresh computes every requested day in one plan - pruned scans, filter,
+The refresh computes every requested day that is not yet published in one plan - pruned scans, filter,
 broadcast join, one two-level aggregate - then inserts only the days the mart
 lacks.  Published days are never rewritten, so a day loaded partly before
 late rows arrived stays as first published (``mart_drift`` shows such days).
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.operators import calendar, conversion, metrics
-from ledgerlake.operators.sizing import bounded_broadcast
 from ledgerlake.plans.ingest import load_new_files, read_ledger
 from ledgerlake.schemas import MART_COLUMNS
 from ledgerlake.session import new_run_folder
@@ -61,8 +60,12 @@ def refresh_mart_days(
     candidates = calendar.active_dates_in_range(spark, transactions, start, end).select(
         F.col("day").alias("date_update")
     )
+    present = mart_sink.read_mart(spark, mart_path).where(F.col("date_update").between(F.lit(start), F.lit(end)))
+    present = present.select("date_update").distinct().checkpoint(eager=True)
+    # At most one value per calendar day of the range.
+    published = [row["date_update"] for row in present.collect()]
     view = conversion.transactions_dollars_view(
-        conversion.restrict_days(transactions, start, end), conversion.restrict_rate_days(rates, start, end)
+        conversion.restrict_days(transactions, start, end, published), conversion.restrict_rate_days(rates, start, end)
     )
     figures = metrics.daily_figures(view).checkpoint(eager=True)
     # Every day with view rows lies in the range and has a staged
@@ -70,9 +73,6 @@ def refresh_mart_days(
     # scan runs only if the status report is read.
     offered = figures.where(~metrics.is_withheld()).select("date_update", *metrics.figure_columns())
 
-    present = bounded_broadcast(mart_sink.read_mart(spark, mart_path).select("date_update").distinct()).checkpoint(
-        eager=True
-    )
     inserted = mart_sink.merge_insert_only(spark, offered, mart_path)
 
     days = (
@@ -158,7 +158,7 @@ def run_files_to_mart(
         spark,
         lines,
         read_ledger(spark, ledger_path, base_ledger),
-        base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates)),
+        base_rates,
         tx_path,
         rate_path,
         f"{staging_root}/rejects",
