@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas, settings
-from ledgerlake.plans.ingest import load_new_files, load_topic, read_ledger, stage_topic_rows
+from ledgerlake.plans.ingest import accepted_topic_rows, load_new_files, read_ledger, stage_topic_rows, write_topic_load
 from ledgerlake.plans.mart import refresh_mart_days
 from ledgerlake.session import apply_recommended_conf, new_run_folder
 from ledgerlake.sinks.mart import table_exists
@@ -61,7 +61,9 @@ def ingest_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         records = topic.read_recorded_topic(spark, args.recorded)
     else:
         records = topic.read_kafka(spark, _options(args.kafka_option))
-    accepted = load_topic(spark, records, f"{new_run_folder(spark, 'ingest-topic')}/messages")
+    load = f"{new_run_folder(spark, 'ingest-topic')}/messages"
+    write_topic_load(records, load)
+    accepted = accepted_topic_rows(spark, load, "timestamp")
     stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
     stage_topic_rows(accepted, f"{args.staging}/transactions", f"{args.staging}/currencies", stored)
     return accepted.groupBy("target").count()

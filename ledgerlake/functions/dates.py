@@ -77,3 +77,8 @@ def day_start(day: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(day), "month")
+
+
+def micros_since_epoch(ts: Column | str) -> Column:
+    """A zoneless UTC time as microseconds since 1970, comparable with ``unix_micros`` of an instant."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))

@@ -19,6 +19,7 @@ from ledgerlake.operators.settle import settle_columns
 from ledgerlake.schemas import STAGED_COLUMNS, TRANSACTION_COLUMNS
 
 _ID = ["partition", "offset"]
+_DELIVERY = [*_ID, "timestamp"]
 
 
 def value_text(value: Column | None = None) -> Column:
@@ -190,12 +191,12 @@ def staged_records(records: DataFrame) -> DataFrame:
     """
     text = value_text()
     envelopes = records.select(
-        *_ID,
+        *_DELIVERY,
         "value",
         _envelope(text).alias("_e"),
     )
     routed = envelopes.select(
-        *_ID,
+        *_DELIVERY,
         "value",
         F.col("_e").isNull().alias("_e_missing"),
         F.col("_e.payload").alias("payload"),
@@ -205,7 +206,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     is_rate = F.col("route") == settings.ROUTE_CURRENCIES
     checked = routed.withColumn("_payload_ok", F.when(F.col("route").isNotNull(), is_json_object(F.col("payload"))))
     parsed = checked.select(
-        *_ID,
+        *_DELIVERY,
         "value",
         "_e_missing",
         "route",
@@ -217,7 +218,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     fields = {**_transaction_fields("_t"), **_currency_fields("_r")}
     fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
     columns = [fields[name] for name in STAGED_COLUMNS]
-    flat = parsed.select(*_ID, "value", "_e_missing", "route", "payload", "_payload_ok", *columns)
+    flat = parsed.select(*_DELIVERY, "value", "_e_missing", "route", "payload", "_payload_ok", *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
@@ -234,7 +235,7 @@ def staged_records(records: DataFrame) -> DataFrame:
             F.when(reason.isNull(), F.col("route")).otherwise(F.lit("quarantine")).alias("disposition"),
             reason.alias("reason"),
             F.col("route").alias("target"),
-            *_ID,
+            *_DELIVERY,
             *STAGED_COLUMNS,
             F.when(reason.isNotNull(), F.col("value")).alias("value"),
         )

@@ -72,6 +72,24 @@ def missing_rate_days(
     )
 
 
+def rate_gaps(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Days and currencies with settled rows but no quote that names the currency on either side.
+
+    Settled rows are summed per day and currency before the lookup, so only
+    totals meet the quoted codes.  Rows without a currency are left out.
+    """
+    settled = filter_settled_transactions(transactions).where(F.col("currency_code").isNotNull())
+    totals = settled.groupBy(calendar_day("transaction_dt").alias("day"), "currency_code").agg(
+        F.count(F.lit(1)).alias("settled_rows"),
+        F.sum("amount").cast("decimal(28,2)").alias("settled_amount"),
+    )
+    quoted = rates.select(
+        calendar_day("date_update").alias("day"),
+        F.explode(F.array("currency_code", "currency_code_with")).alias("currency_code"),
+    ).distinct()
+    return totals.join(quoted, ["day", "currency_code"], "left_anti")
+
+
 def rate_fanout_days(
     rates: DataFrame, dollar: str = settings.DOLLAR_CODE, anchor: str = settings.ANCHOR_CODE
 ) -> DataFrame:

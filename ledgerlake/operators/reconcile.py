@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import settings
+from ledgerlake.functions.dates import truncate_to_millis
 from ledgerlake.operators import files, messages
+from ledgerlake.operators.sizing import bounded_broadcast
+from ledgerlake.schemas import TRANSACTION_COLUMNS
+from ledgerlake.session import shared_folder
 
 
 def _side_summary(rows: DataFrame, prefix: str) -> DataFrame:
@@ -62,3 +66,35 @@ def reconcile_topic_and_files(records: DataFrame, lines: DataFrame) -> DataFrame
     )
     file_rows = files.load_transactions_csv(lines).select("operation_id", "transaction_dt", "status")
     return reconcile(topic_rows, file_rows)
+
+
+def merge_transaction_sources(staged: DataFrame, file_rows: DataFrame, topic_rows: DataFrame) -> DataFrame:
+    """Each delivered transaction row once, with the sources that hold it.
+
+    Files cannot carry empty text and topic times stop at milliseconds, so
+    empty text becomes null and times are truncated before rows are compared;
+    nulls are equal.  ``key_conflict`` marks rows that share operation and time
+    with a different row; all of them are kept.
+    """
+    texts = ("currency_code", "country", "status", "transaction_type")
+    flags = ["from_staging", "from_files", "from_topic"]
+    parts = []
+    for flag, rows in zip(flags, (staged, file_rows, topic_rows)):
+        plain = rows.select(
+            *[
+                F.nullif(F.col(c), F.lit("")).alias(c)
+                if c in texts
+                else (truncate_to_millis(c).alias(c) if c == "transaction_dt" else F.col(c))
+                for c in TRANSACTION_COLUMNS
+            ],
+            *[F.lit(f == flag).alias(f) for f in flags],
+        )
+        parts.append(plain)
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    shared_folder(staged.sparkSession)
+    merged = union.groupBy(*TRANSACTION_COLUMNS).agg(*[F.bool_or(f).alias(f) for f in flags]).checkpoint(eager=True)
+    key = ["operation_id", "transaction_dt"]
+    conflicts = merged.groupBy(*key).count().where("count > 1").select(*key, F.lit(True).alias("_conflict"))
+    return merged.join(bounded_broadcast(conflicts), key, "left").select(
+        *TRANSACTION_COLUMNS, *flags, F.coalesce("_conflict", F.lit(False)).alias("key_conflict")
+    )

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.operators import calendar, conversion, metrics
-from ledgerlake.plans.ingest import load_new_files, read_ledger
+from ledgerlake.plans.ingest import (
+    accepted_topic_rows,
+    load_new_files,
+    read_ledger,
+    stage_topic_rows,
+    write_topic_load,
+)
 from ledgerlake.schemas import MART_COLUMNS
 from ledgerlake.session import new_run_folder
 from ledgerlake.sinks import mart as mart_sink
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
-from ledgerlake.sources import tables
+from ledgerlake.sources import tables, topic
 
 
 @dataclass
@@ -170,6 +176,33 @@ def run_files_to_mart(
     return ScheduledRun(files=loaded.report, rejects=loaded.rejects, days=refreshed.days, mart=refreshed.mart)
 
 
+def run_topic_to_mart(
+    spark: SparkSession,
+    records: DataFrame,
+    base_transactions: DataFrame,
+    base_rates: DataFrame,
+    load_path: str,
+    staging_root: str,
+    mart_path: str,
+    start: str = settings.DEFAULT_START,
+    end: str | None = settings.DEFAULT_END,
+) -> Refresh:
+    """One scheduled run from the topic: stage its new records, then refresh the mart.
+
+    ``load_path`` receives every record of this run, refused ones with their
+    reason and value.  Accepted rows are appended under ``staging_root``; a
+    record staged there before is left out, so a retry or a rerun adds nothing.
+    """
+    tx_path = f"{staging_root}/staging_transactions"
+    rate_path = f"{staging_root}/staging_currencies"
+    write_topic_load(records, load_path, mode="overwrite")
+    stored = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
+    stage_topic_rows(accepted_topic_rows(spark, load_path, "timestamp"), tx_path, rate_path, stored)
+    transactions = base_transactions.unionByName(_read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
+    rates = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
+    return refresh_mart_days(spark, transactions, rates, mart_path, start, end)
+
+
 def _read_or_empty(spark: SparkSession, path: str, reader, like: DataFrame) -> DataFrame:
     if mart_sink.table_exists(spark, path):
         return reader(spark, path).select(*like.columns)
@@ -191,3 +224,18 @@ def files_to_mart(spark: SparkSession, folder: str) -> DataFrame:
         mart_path,
     )
     return result.mart.select(*MART_COLUMNS)
+
+
+def messages_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run from the recorded topic: stage its records, then refresh October."""
+    run = new_run_folder(spark, "messages_to_mart")
+    result = run_topic_to_mart(
+        spark,
+        topic.read_recorded_topic(spark, tables.table_path(folder, "topic_messages")),
+        tables.transactions(spark, folder),
+        tables.currencies(spark, folder),
+        f"{run}/load",
+        f"{run}/staging",
+        seed_mart(spark, tables.published_mart(spark, folder), run),
+    )
+    return result.mart.select(*MART_COLUMNS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import settings
-from ledgerlake.operators import calendar, conversion, metrics, quality, reconcile
+from ledgerlake.operators import calendar, conversion, lifecycle, metrics, quality, reconcile
 from ledgerlake.sources import tables
 
 
@@ -73,3 +73,31 @@ def reconcile_message_and_file_transactions(spark: SparkSession, folder: str) ->
     return reconcile.reconcile_topic_and_files(
         tables.topic_records(spark, folder), tables.landing_lines(spark, folder)
     )
+
+
+def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and currencies with settled traffic but no quote at all, for the rates team."""
+    return quality.rate_gaps(tables.transactions(spark, folder), tables.currencies(spark, folder))
+
+
+def operation_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each operation stands and how long it took to settle."""
+    return lifecycle.operation_lifecycles(tables.transactions(spark, folder))
+
+
+def daily_volume_net_of_chargebacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily dollar volume with and without rows that were charged back later."""
+    return lifecycle.daily_volume_net_of_chargebacks(
+        tables.transactions(spark, folder), tables.currencies(spark, folder)
+    )
+
+
+def late_rows_after_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Per published day, rows staged after its publication and what they would add."""
+    return lifecycle.late_rows_after_publication(
+        tables.landing_lines(spark, folder),
+        tables.fetch_ledger(spark, folder),
+        tables.topic_records(spark, folder),
+        tables.currencies(spark, folder),
+        tables.publications(spark, folder),
+    )

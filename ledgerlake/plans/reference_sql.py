@@ -420,6 +420,56 @@ SELECT file_name, line_no, line FROM rate_checked WHERE rejected
 """
 
 
+RATE_GAPS_SQL = """
+SELECT CAST(t.transaction_dt AS DATE) AS day, t.currency_code, count(*) AS settled_rows,
+       CAST(sum(t.amount) AS DECIMAL(28,2)) AS settled_amount
+FROM staging_transactions t
+WHERE t.status = 'done' AND t.account_number_from IS NOT NULL AND t.account_number_from <> -1
+  AND t.currency_code IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM staging_currencies c
+    WHERE CAST(c.date_update AS DATE) = CAST(t.transaction_dt AS DATE)
+      AND (c.currency_code = t.currency_code OR c.currency_code_with = t.currency_code))
+GROUP BY 1, 2
+"""
+
+OPERATION_LIFECYCLES_SQL = """
+WITH spans AS (
+  SELECT operation_id, min(transaction_dt) AS first_dt, max(transaction_dt) AS last_dt,
+         min(transaction_dt) FILTER (WHERE status = 'done') AS settled_dt
+  FROM staging_transactions GROUP BY 1
+),
+finals AS (
+  SELECT s.operation_id,
+         CASE WHEN count(*) = count(t.status) AND count(DISTINCT t.status) = 1 THEN min(t.status) END AS final_status
+  FROM spans s JOIN staging_transactions t ON t.operation_id = s.operation_id AND t.transaction_dt = s.last_dt
+  GROUP BY 1
+)
+SELECT operation_id, first_dt, last_dt, final_status, settled_dt,
+       (epoch_us(settled_dt) - epoch_us(first_dt)) // 1000 AS ms_to_settle
+FROM spans JOIN finals USING (operation_id)
+"""
+
+DAILY_VOLUME_NET_OF_CHARGEBACKS_SQL = f"""WITH {DOLLAR_VIEW_CTES},
+marked AS (
+  SELECT CAST(v.date_update AS DATE) AS day, q8, EXISTS (
+    SELECT 1 FROM staging_transactions c
+    WHERE c.operation_id = v.operation_id AND c.status = 'chargeback' AND c.transaction_dt >= v.transaction_dt
+  ) AS reversed
+  FROM view v
+),
+sums AS (
+  SELECT day, count(*) AS view_rows, count(*) FILTER (WHERE reversed) AS reversed_rows,
+         COALESCE(sum(q8), 0) AS gross, COALESCE(sum(q8) FILTER (WHERE reversed), 0) AS taken_back,
+         COALESCE(sum(q8) FILTER (WHERE NOT reversed), 0) AS net
+  FROM marked GROUP BY 1
+)
+SELECT day, view_rows, reversed_rows, {_cents("gross")} AS gross_amount,
+       {_cents("taken_back")} AS reversed_amount, {_cents("net")} AS net_amount
+FROM sums
+"""
+
+
 TOPIC_REDELIVERIES_SQL = """
 WITH ranked AS (
   SELECT "partition", "offset", value,
@@ -518,6 +568,9 @@ def reference_queries() -> dict[str, str]:
         "load_transactions_csv": LOAD_TRANSACTIONS_CSV_SQL,
         "load_currencies_csv": LOAD_CURRENCIES_CSV_SQL,
         "csv_reject_report": CSV_REJECT_REPORT_SQL,
+        "rate_gaps": RATE_GAPS_SQL,
+        "operation_lifecycles": OPERATION_LIFECYCLES_SQL,
+        "daily_volume_net_of_chargebacks": DAILY_VOLUME_NET_OF_CHARGEBACKS_SQL,
         "topic_redeliveries": TOPIC_REDELIVERIES_SQL,
         "message_type_counts": MESSAGE_TYPE_COUNTS_SQL,
         "unroutable_messages": UNROUTABLE_MESSAGES_SQL,

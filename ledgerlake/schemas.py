@@ -96,6 +96,14 @@ LEDGER = T.StructType(
     ]
 )
 
+# When each mart day was published (UTC).
+PUBLICATIONS = T.StructType(
+    [
+        T.StructField("date_update", T.DateType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+    ]
+)
+
 # Envelope of a topic record.  Times and the payload are read as text and
 # converted by the engine so that offsets and both payload forms are handled
 # the same way everywhere.

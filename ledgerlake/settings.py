@@ -11,6 +11,9 @@ ANCHOR_CODE = "410"
 SYSTEM_SENDER = -1
 SETTLED_STATUS = "done"
 
+# Status of the row that takes a settled operation back.
+REVERSED_STATUS = "chargeback"
+
 # Envelope type tags of the message topic (exact, case-sensitive).
 CURRENCY_TAG = "CURRENCY"
 TRANSACTION_TAG = "TRANSACTION"

@@ -18,6 +18,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "topic_messages": schemas.TOPIC,
     "drop_lines": schemas.LINES,
     "fetched_files": schemas.LEDGER,
+    "mart_publications": schemas.PUBLICATIONS,
 }
 
 
@@ -56,3 +57,7 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetched_files")
+
+
+def publications(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mart_publications")

@@ -47,6 +47,9 @@ QUERIES = {
     "load_transactions_csv": files.load_transactions_csv,
     "load_currencies_csv": files.load_currencies_csv,
     "csv_reject_report": files.csv_reject_report,
+    "rate_gaps": quality.rate_gaps,
+    "operation_lifecycles": quality.operation_lifecycles,
+    "daily_volume_net_of_chargebacks": quality.daily_volume_net_of_chargebacks,
     "topic_redeliveries": messages.topic_redeliveries,
     "message_type_counts": messages.message_type_counts,
     "unroutable_messages": messages.unroutable_messages,
