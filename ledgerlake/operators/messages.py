@@ -19,7 +19,6 @@ from ledgerlake.operators.settle import settle_columns
 from ledgerlake.schemas import STAGED_COLUMNS, TRANSACTION_COLUMNS
 
 _ID = ["partition", "offset"]
-_DELIVERY = [*_ID, "timestamp"]
 
 
 def value_text(value: Column | None = None) -> Column:
@@ -188,15 +187,17 @@ def staged_records(records: DataFrame) -> DataFrame:
     the records feeds both staging tables and the quarantine.  Each value is
     parsed once as an envelope and its payload once, with the schema of its
     route only; validity checks re-parse only unrouted or corrupt records.
+    The delivery time is passed on where the records have it.
     """
+    delivery = [*_ID, *(["timestamp"] if "timestamp" in records.columns else [])]
     text = value_text()
     envelopes = records.select(
-        *_DELIVERY,
+        *delivery,
         "value",
         _envelope(text).alias("_e"),
     )
     routed = envelopes.select(
-        *_DELIVERY,
+        *delivery,
         "value",
         F.col("_e").isNull().alias("_e_missing"),
         F.col("_e.payload").alias("payload"),
@@ -206,7 +207,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     is_rate = F.col("route") == settings.ROUTE_CURRENCIES
     checked = routed.withColumn("_payload_ok", F.when(F.col("route").isNotNull(), is_json_object(F.col("payload"))))
     parsed = checked.select(
-        *_DELIVERY,
+        *delivery,
         "value",
         "_e_missing",
         "route",
@@ -218,7 +219,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     fields = {**_transaction_fields("_t"), **_currency_fields("_r")}
     fields["currency_code"] = F.coalesce(F.col("_t.currency_code"), F.col("_r.currency_code")).alias("currency_code")
     columns = [fields[name] for name in STAGED_COLUMNS]
-    flat = parsed.select(*_DELIVERY, "value", "_e_missing", "route", "payload", "_payload_ok", *columns)
+    flat = parsed.select(*delivery, "value", "_e_missing", "route", "payload", "_payload_ok", *columns)
     flat = flat.withColumn("transaction_dt", truncate_to_millis("transaction_dt")).withColumn(
         "date_update", truncate_to_millis("date_update")
     )
@@ -235,7 +236,7 @@ def staged_records(records: DataFrame) -> DataFrame:
             F.when(reason.isNull(), F.col("route")).otherwise(F.lit("quarantine")).alias("disposition"),
             reason.alias("reason"),
             F.col("route").alias("target"),
-            *_DELIVERY,
+            *delivery,
             *STAGED_COLUMNS,
             F.when(reason.isNotNull(), F.col("value")).alias("value"),
         )

@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake import schemas, settings
 from ledgerlake.operators import files
+from ledgerlake.plans.ingest import lines_not_held
 from ledgerlake.schemas import RATE_COLUMNS, STAGED_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.session import shared_folder
+from ledgerlake.sinks.staging import write_staging_currencies, write_staging_transactions
 from ledgerlake.sources.landing import number_lines, stream_landing_folder
 
 
@@ -50,9 +52,18 @@ def _staged_shape(df: DataFrame, target: str) -> DataFrame:
 
 
 def stage_landing_batch(
-    spark: SparkSession, lines: DataFrame, stored_rates: DataFrame, output: str, batch_id: int
+    spark: SparkSession,
+    lines: DataFrame,
+    stored_rates: DataFrame,
+    output: str,
+    batch_id: int,
+    tables_root: str | None = None,
 ) -> None:
-    """Parse, judge and write one micro-batch of landing lines."""
+    """Parse, judge and write one micro-batch of landing lines.
+
+    With ``tables_root``, accepted rows are also appended to the tables
+    ``transactions`` and ``currencies`` there, which the mart refresh reads.
+    """
     shared_folder(spark)
     lines = number_lines(lines).checkpoint(eager=True)
     tx = files.parse_transaction_lines(files.lines_of(lines, settings.ROUTE_TRANSACTIONS))
@@ -80,6 +91,16 @@ def stage_landing_batch(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id", "target").parquet(earlier)
 
+    if tables_root:
+        written = _read_accepted(spark, earlier).where(F.col("batch_id") == batch_id)
+        names = written.select("file_name").distinct()
+        for target, columns, write in (
+            (settings.ROUTE_TRANSACTIONS, TRANSACTION_COLUMNS, write_staging_transactions),
+            (settings.ROUTE_CURRENCIES, RATE_COLUMNS, write_staging_currencies),
+        ):
+            rows = written.where(F.col("target") == target).select("file_name", "line_no", *columns)
+            write(lines_not_held(rows, f"{tables_root}/{target}", names), f"{tables_root}/{target}")
+
     bad = F.col("reason").isNotNull() & ~F.col("blank")
     rejects = (
         tx.where(bad)
@@ -104,6 +125,7 @@ def start_landing_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    tables_root: str | None = None,
 ) -> StreamingQuery:
     """Stream new landing files into staging; each file once across restarts."""
     if not checkpoint:
@@ -111,7 +133,7 @@ def start_landing_ingest(
     lines = stream_landing_folder(spark, landing_folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stage_landing_batch(spark, batch, stored_rates, output, batch_id)
+        stage_landing_batch(spark, batch, stored_rates, output, batch_id, tables_root)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:

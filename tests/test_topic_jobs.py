@@ -12,6 +12,9 @@ from ledgerlake.schemas import RATES, STAGED_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.sinks.jdbc import append_missing_jdbc, embedded_derby_connection, read_jdbc
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import tables
+from ledgerlake.sources.topic import read_recorded_topic_stream
+from ledgerlake.streaming.files import stage_landing_batch
+from ledgerlake.streaming.messages import read_streamed_topic_load, start_topic_ingest
 from tests.conftest import data_dir
 from tests.oracle import TABLES, as_multiset, compare
 
@@ -117,3 +120,23 @@ def test_staging_the_topic_again_adds_nothing(spark, scratch):
         counts.append((read_staging_transactions(spark, f"{scratch}/tx").count(), stored.count()))
     assert counts[0] == counts[1]
     assert counts[0][0] == accepted.where("target = 'transactions'").count() > 0
+
+
+def test_streamed_topic_rows_reach_the_staging_tables(spark, scratch):
+    records = read_recorded_topic_stream(spark, tables.table_path(data_dir("sf0.001"), "topic_messages"))
+    start_topic_ingest(records, f"{scratch}/load", f"{scratch}/checkpoint", tables_root=scratch).awaitTermination()
+    accepted = read_streamed_topic_load(spark, f"{scratch}/load").where("target = 'transactions'")
+    staged = read_staging_transactions(spark, f"{scratch}/transactions").select(*TRANSACTION_COLUMNS)
+    assert as_multiset(staged.collect()) == as_multiset(accepted.select(*TRANSACTION_COLUMNS).collect())
+    rates = read_staging_currencies(spark, f"{scratch}/currencies")
+    assert rates.count() == rates.select("date_update", "currency_code", "currency_code_with").distinct().count() > 0
+
+
+def test_a_replayed_landing_batch_is_staged_once(spark, scratch):
+    raw = spark.createDataFrame(
+        [("currencies_1.csv", 0, "420,410,2022-10-01 00:00:00,1.10")], "file_name string, block_start bigint, line string"
+    )
+    for _ in range(2):
+        stage_landing_batch(spark, raw, spark.createDataFrame([], RATES), f"{scratch}/out", 0, scratch)
+    assert read_staging_currencies(spark, f"{scratch}/currencies").count() == 1
+    assert read_staging_transactions(spark, f"{scratch}/transactions").count() == 0
