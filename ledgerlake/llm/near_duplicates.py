@@ -28,6 +28,8 @@ ROWS = 7
 COMPONENTS = BANDS * ROWS
 # Members of one band bucket that are compared by signature in one task.
 BLOCK = 1000
+# Pairs of two groups whose texts are compared before the rest of their pairs.
+FIRST = 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,19 +111,26 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return marks
 
 
+class Bags:
+    """The bags of word sequences of some texts."""
+
+    def __init__(self, texts: pa.Array):
+        owner, self.sequence, self.times = word_sequences(texts)
+        self.begins = np.searchsorted(owner, np.arange(len(texts) + 1))
+
+    def similarity(self, a: int, b: int) -> float:
+        """Weighted Jaccard similarity of the bags of two texts."""
+        a, b = (slice(self.begins[k], self.begins[k + 1]) for k in (a, b))
+        _, in_a, in_b = np.intersect1d(self.sequence[a], self.sequence[b], assume_unique=True, return_indices=True)
+        shared = np.minimum(self.times[a][in_a], self.times[b][in_b]).sum()
+        return shared / max(1, self.times[a].sum() + self.times[b].sum() - shared)
+
+
 def similarities(texts_a: pa.Array, texts_b: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the bags of word sequences of paired texts."""
     texts = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
-    owner, sequence, times = word_sequences(texts.dictionary)
-    begins = np.searchsorted(owner, np.arange(len(texts.dictionary) + 1))
-    sides = texts.indices.to_numpy().reshape(2, -1)
-    found = np.zeros(len(texts_a))
-    for at, (a, b) in enumerate(sides.T):
-        a, b = slice(begins[a], begins[a + 1]), slice(begins[b], begins[b + 1])
-        _, in_a, in_b = np.intersect1d(sequence[a], sequence[b], assume_unique=True, return_indices=True)
-        shared = np.minimum(times[a][in_a], times[b][in_b]).sum()
-        found[at] = shared / max(1, times[a].sum() + times[b].sum() - shared)
-    return found
+    bags = Bags(texts.dictionary)
+    return np.array([bags.similarity(a, b) for a, b in texts.indices.to_numpy().reshape(2, -1).T], "float64")
 
 
 def signed(docs: DataFrame) -> DataFrame:
@@ -172,28 +181,61 @@ def verified(pairs: DataFrame, texts: DataFrame, job: str) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long, similarity double")
 
 
-def close_in_block(rows: pd.DataFrame, min_agreement: float) -> pd.DataFrame:
-    """Pairs of different groups in one block whose signatures agree enough, at most three per two groups.
+def close_pairs(rows: pd.DataFrame, min_agreement: float) -> pd.DataFrame:
+    """Pairs (a, b) of rows of different groups in one block whose signatures agree enough, best first.
 
     Documents that share several buckets are paired in the bucket of their first common band only.
     """
     marks = np.frombuffer(b"".join(rows["signature"]), "uint8").reshape(len(rows), COMPONENTS)
     bands, bucket = np.stack(rows["bands"].to_numpy()), rows["bucket"].iloc[0]
-    ids, groups, blocks = (rows[name].to_numpy() for name in ("id", "group", "block"))
+    groups, blocks = rows["group"].to_numpy(), rows["block"].to_numpy()
     one_block = rows["i"].iloc[0] == rows["j"].iloc[0]
-    found = []
+    found = [np.zeros((3, 0))]
     for at in range(len(rows) - 1):
         agreement = (marks[at + 1 :] == marks[at]).mean(axis=1)
         near = (agreement >= min_agreement) & (groups[at + 1 :] != groups[at])
         near = np.flatnonzero(near & (one_block | (blocks[at + 1 :] != blocks[at])))
         first = (bands[near + at + 1] == bands[at]).argmax(axis=1)
         near = near[bands[at][first] == bucket]
-        found += [(ids[at], ids[k + at + 1], groups[at], groups[k + at + 1], agreement[k]) for k in near]
-    pairs = pd.DataFrame(found, columns=["a", "b", "group_a", "group_b", "agreement"])
-    swap = pairs["group_a"] > pairs["group_b"]
-    pairs.loc[swap, ["a", "b", "group_a", "group_b"]] = pairs.loc[swap, ["b", "a", "group_b", "group_a"]].to_numpy()
-    best = pairs.sort_values(["agreement", "a", "b"], ascending=[False, True, True]).groupby(["group_a", "group_b"]).head(3)
-    return best[["a", "b"]].astype("int64")
+        found.append(np.stack([np.full(len(near), at), near + at + 1, agreement[near]]))
+    a, b, agreement = np.concatenate(found, axis=1)
+    order = np.lexsort((b, a, -agreement))
+    return pd.DataFrame({"a": a[order].astype("int64"), "b": b[order].astype("int64")})
+
+
+def close_in_block(rows: pd.DataFrame, min_agreement: float) -> pd.DataFrame:
+    """The best close pairs (a, b) of every two groups in one block, and a row without b per member of the others."""
+    rows = rows.sort_values("id", ignore_index=True)
+    pairs, groups, ids = close_pairs(rows, min_agreement), rows["group"].to_numpy(), rows["id"].to_numpy()
+    sides = np.sort(np.stack([groups[pairs["a"]], groups[pairs["b"]]]), axis=0)
+    best = (pairs.groupby([sides[0], sides[1]]).cumcount() < FIRST).to_numpy()
+    waiting = np.unique(pairs[~best].to_numpy())
+    found = pd.DataFrame({"a": ids[pairs["a"][best]], "b": ids[pairs["b"][best]]}, dtype="Int64")
+    found = pd.concat([found, pd.DataFrame({"a": ids[waiting], "b": pd.NA}, dtype="Int64")], ignore_index=True)
+    found["block"] = np.append(np.zeros(best.sum(), "int32"), rows["block"].to_numpy()[waiting])
+    return found.assign(**{name: rows[name].iloc[0] for name in ("bucket", "i", "j")})
+
+
+def links_in_block(rows: pd.DataFrame, min_agreement: float, min_similarity: float) -> pd.DataFrame:
+    """Links (a, b) that tie the groups of one block together, found by comparing texts.
+
+    Every close pair is compared unless its groups are tied by then.
+    """
+    rows = rows.sort_values("id", ignore_index=True)
+    ids, (groups, names) = rows["id"].to_numpy(), pd.factorize(rows["group"])
+    bags, root, links = Bags(pa.array(rows["text"], pa.string())), list(range(len(names))), []
+
+    def top(group: int) -> int:
+        while root[group] != group:
+            root[group] = group = root[root[group]]
+        return group
+
+    for a, b in close_pairs(rows, min_agreement).itertuples(index=False):
+        one, other = top(groups[a]), top(groups[b])
+        if one != other and bags.similarity(a, b) >= min_similarity:
+            root[one] = other
+            links.append((ids[a], ids[b]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicate_links(signatures: DataFrame, texts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -204,7 +246,8 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame, min_similarity
     Distance is a metric: what lies too far from the leader cannot be linked
     to what lies near it.  Only members of different groups that this leaves
     open are compared with each other, by signature and in blocks of bounded size, before their
-    texts are.
+    texts are.  The best pairs of two groups come first; the others are
+    compared only where these leave the groups apart.
     """
     entries = signatures.select("id", F.explode("bands").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
@@ -241,11 +284,28 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame, min_similarity
     min_agreement = min_similarity - 2.5 * (min_similarity * (1 - min_similarity) / COMPONENTS) ** 0.5
     tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     close = open_members.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(
-        lambda rows: close_in_block(rows, min_agreement), "a long, b long"
+        lambda rows: close_in_block(rows, min_agreement), "a long, b long, block int, bucket long, i int, j int"
+    )
+    close = stored(close, "close-members")
+    best = close.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    further = verified(best, texts, "open-pairs")
+    links = stored(links.union(further.where(F.col("similarity") >= min_similarity).select("a", "b")), "first-links")
+
+    waiting = close.where("b is null").select(F.col("a").alias("id"), "bucket", "block", "i", "j")
+    if waiting.isEmpty():
+        return links
+    groups = components(links, "first-groups").toDF("id", "group")
+    waiting = stored(waiting.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "waiting-members")
+    mixed = waiting.groupBy("bucket", "i", "j").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = mixed.where("least < most").select("bucket", "i", "j")
+    waiting = stored(waiting.join(bounded_broadcast(mixed), ["bucket", "i", "j"]), "apart-members")
+    needed = texts.join(bounded_broadcast(waiting.select("id").distinct()), "id", "left_semi")
+    needed = needed.groupBy("id").agg(F.min("text").alias("text"))
+    waiting = waiting.join(signatures.select("id", "signature", "bands"), "id").join(needed, "id")
+    rest = waiting.repartition(tasks, "bucket", "i", "j").groupBy("bucket", "i", "j").applyInPandas(
+        lambda rows: links_in_block(rows, min_agreement, min_similarity), "a long, b long"
     )
-    close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    further = verified(close, texts, "open-pairs")
-    return links.union(further.where(F.col("similarity") >= min_similarity).select("a", "b"))
+    return links.union(rest)
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
