@@ -2,13 +2,14 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template tokens are joined by hash.  A passage
-counts when enough of its windows are found and its slots are filled
-consistently, one value of the benchmark standing for one value in the text.
+counts when enough of its windows are found in one place and its slots are
+filled consistently there, one value of the benchmark standing for one value in
+the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import packed_rows, read, row_key, stored
@@ -71,12 +72,34 @@ def all_windows(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def passages(hits: DataFrame) -> DataFrame:
+    """The matching windows by the place where the item occurs: one per item window and ``passage``.
+
+    Windows of one occurrence are shifted alike against the item, but for words
+    put in or left out.  Shifts are cut into parts as long as the item, twice
+    and half a part apart, so that some part holds all windows of an occurrence
+    whose shifts differ by less than half the item, and none holds two copies.
+    Where an item window is found more than once in a part, the shift that most
+    windows share counts.
+    """
+    hits = hits.withColumn("shift", F.col("place") - F.col("item_place"))
+    hits = hits.withColumn("alike", F.count("*").over(Window.partitionBy("row", "item_id", "shift")))
+    part = lambda half: F.struct(F.lit(half).alias("half"), F.floor(F.col("shift") / F.col("length") + half / 2).alias("part"))
+    return (
+        hits.withColumn("passage", F.explode(F.array(part(0), part(1))))
+        .groupBy("row", "item_id", "n", "passage", "item_place")
+        .agg(F.max_by(F.struct("item_tokens", "tokens"), F.struct("alike", "shift")).alias("hit"))
+        .select("row", "item_id", "n", "passage", "hit.*")
+    )
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Passages found: (row, item_id, coverage, slots, consistent) per document row and benchmark item.
 
-    ``coverage`` is the share of the item's windows found in the document,
-    ``slots`` the number of its slot values met and ``consistent`` the share
-    of them that always stand for the same value.
+    ``coverage`` is the share of the item's windows found in one place of the
+    document, ``slots`` the number of its slot values met there and
+    ``consistent`` the share of them that always stand for the same value.  Of
+    several places, the one with the most consistent slots is given.
     """
     items = all_windows(benchmark.select("item_id", "text"), "item_id")
     items = stored(items.toDF("item_id", "item_place", "hash", "item_tokens"), "benchmark-windows")
@@ -96,23 +119,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float
     found = (
         all_windows(candidates.select("row", "text"), "row")
         .join(bounded_broadcast(items), "hash")
-        .select("row", "item_id", "item_place", "item_tokens", "tokens")
+        .select("row", "item_id", "item_place", "item_tokens", "place", "tokens")
+    )
+    lengths = items.groupBy("item_id").agg(
+        F.count_distinct("item_place").alias("n"), F.max(F.col("item_place") + F.size("item_tokens") - 1).alias("length")
     )
-    found = stored(found, "benchmark-hits")
+    found = stored(passages(found.join(bounded_broadcast(lengths), "item_id")), "benchmark-passages")
 
+    at = ["row", "item_id", "passage"]
     pairs = F.filter(F.arrays_zip("item_tokens", "tokens"), lambda pair: pair["tokens"].rlike(f"^{MARKS}"))
-    slots = found.select("row", "item_id", F.inline(pairs)).distinct().groupBy("row", "item_id", "item_tokens").count()
-    slots = slots.groupBy("row", "item_id").agg(
+    slots = found.select(*at, F.inline(pairs)).distinct().groupBy(*at, "item_tokens").count()
+    slots = slots.groupBy(*at).agg(
         F.count("*").alias("slots"), F.avg((F.col("count") == 1).cast("int")).alias("consistent")
     )
-    lengths = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("n"))
-    covered = found.groupBy("row", "item_id").agg(F.count_distinct("item_place").alias("places"))
+    covered = found.groupBy(*at).agg((F.count("*") / F.max("n")).alias("coverage"))
+    measures = F.struct("coverage", F.coalesce("slots", F.lit(0)).alias("slots"), "consistent")
     return (
-        covered.join(bounded_broadcast(lengths), "item_id")
-        .withColumn("coverage", F.col("places") / F.col("n"))
-        .where(F.col("coverage") >= min_coverage)
-        .join(slots, ["row", "item_id"], "left")
-        .select("row", "item_id", "coverage", F.coalesce("slots", F.lit(0)).alias("slots"), "consistent")
+        covered.where(F.col("coverage") >= min_coverage)
+        .join(slots, at, "left")
+        .groupBy("row", "item_id")
+        .agg(F.max_by(measures, F.struct(F.coalesce("consistent", F.lit(1.0)), "coverage", "slots")).alias("best"))
+        .select("row", "item_id", "best.*")
     )
 
 
