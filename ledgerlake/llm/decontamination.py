@@ -24,6 +24,15 @@ MIN_CONSISTENT = 0.8
 # Units of measure that may change with a re-parameterised number.
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|inch|inches|feet|miles|pounds|dollars|euros|percent|hours|minutes|seconds|days|weeks|years|meters|metres|kilometers|grams|kilograms|liters|litres"
 
+# Words that begin sentences without being names.
+OPENERS = (
+    "The|This|That|These|Those|There|Here|He|She|It|They|We|You|His|Her|Its|Their|Our|My|Your|An|In|On|At|By|For|From|To|Of|"
+    "With|Without|If|When|While|After|Before|Since|As|Because|Although|Though|Then|Once|During|Between|Among|How|What|Which|"
+    "Who|Whose|Where|Why|Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Will|Would|Should|May|And|Or|But|So|Not|No|All|Some|"
+    "Any|Each|Every|Both|Either|One|Two|Three|Another|Other|Most|Many|More|Only|Now|Also|However|Find|Calculate|Compute|Give|"
+    "Given|Let|Suppose|Assume|Consider|Write|Solve|Determine|Show|Prove|Explain|Choose|Select"
+)
+
 # Marks that stand for a number, a name or a unit.
 NUMBER, NAME, UNIT = "#", "@", "~"
 MARKS = f"[{NUMBER}{NAME}{UNIT}]"
@@ -32,12 +41,13 @@ MARKS = f"[{NUMBER}{NAME}{UNIT}]"
 def template_tokens(text: Column, values: bool = False) -> Column:
     """Lower-case words of a text, numbers, names and units replaced by the mark of their type.
 
-    A name is a capitalised word that follows a word in lower case on the same
+    A name is a capitalised word, but for common words that begin a sentence or
     line; a unit follows a number.  With ``values``, the value follows the mark.
     """
     group = (lambda n: f"${n}") if values else (lambda n: "")
     plain = F.regexp_replace(text, f"{MARKS}+", " ")
-    named = F.regexp_replace(plain, "([A-ZÀ-Þ](?<=[a-zß-ÿ],? .)[a-zß-ÿ]+)", f"{NAME}{group(1)}")
+    inside, opening = "(?<=[a-zß-ÿ],? )", rf"(?<!\p{{L}})(?!(?:{OPENERS})(?!\p{{L}}))"
+    named = F.regexp_replace(plain, f"(?=[A-ZÀ-Þ])(?:{inside}|{opening})([A-ZÀ-Þ][a-zß-ÿ]+)", f"{NAME}{group(1)}")
     numbered = F.regexp_replace(F.lower(named), "([0-9]+)", f" {NUMBER}{group(1)} ")
     measured = F.regexp_replace(
         numbered, rf"({NUMBER}[0-9]* +)({UNITS})(?!\p{{L}})", f"$1{UNIT}{group(2)}"
