@@ -20,6 +20,8 @@ WINDOW = 8
 STRIDE = 4
 MIN_COVERAGE = 0.5
 MIN_CONSISTENT = 0.8
+# Plain words that an item shorter than a window needs to be known with other values.
+MIN_WORDS = 3
 
 # Units of measure that may change with a re-parameterised number.
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|inch|inches|feet|miles|pounds|dollars|euros|percent|hours|minutes|seconds|days|weeks|years|meters|metres|kilometers|grams|kilograms|liters|litres"
@@ -55,31 +57,35 @@ def template_tokens(text: Column, values: bool = False) -> Column:
     return F.array_remove(F.split(measured, rf"[^\p{{L}}0-9{NUMBER}{NAME}{UNIT}]+"), "")
 
 
-def window_starts(tokens: Column, stride: int) -> Column:
-    """First positions of the windows of ``WINDOW`` tokens, ``stride`` apart."""
+def window_starts(tokens: Column, stride: int, width: int | Column = WINDOW) -> Column:
+    """First positions of the windows of ``width`` tokens, ``stride`` apart."""
+    width = width if isinstance(width, Column) else F.lit(width)
     return F.when(
-        F.size(tokens) >= WINDOW, F.sequence(F.lit(1), F.size(tokens) - WINDOW + 1, F.lit(stride))
+        (F.size(tokens) > 0) & (F.size(tokens) >= width), F.sequence(F.lit(1), F.size(tokens) - width + 1, F.lit(stride))
     ).otherwise(F.array().cast("array<int>"))
 
 
-def all_windows(texts: DataFrame, *keys: str) -> DataFrame:
-    """Every window of ``text`` as (place, hash of its template, its tokens with slot values)."""
+def all_windows(texts: DataFrame, *keys: str, widths: list[int] | None = None) -> DataFrame:
+    """Every window of ``text`` as (place, hash of its template, its tokens with slot values).
+
+    Without ``widths``, a text shorter than ``WINDOW`` tokens is one window.
+    """
     tokens = texts.select(
         *keys, template_tokens(F.col("text")).alias("plain"), template_tokens(F.col("text"), True).alias("valued")
     )
-    return settle_columns(tokens).select(
-        *keys,
-        F.inline(
-            F.transform(
-                window_starts(F.col("plain"), 1),
-                lambda at: F.struct(
-                    at.alias("place"),
-                    F.xxhash64(F.slice("plain", at, WINDOW)).alias("hash"),
-                    F.slice("valued", at, WINDOW).alias("tokens"),
-                ),
-            )
-        ),
-    )
+
+    def windows(width: int | Column) -> Column:
+        return F.transform(
+            window_starts(F.col("plain"), 1, width),
+            lambda at: F.struct(
+                at.alias("place"),
+                F.xxhash64(F.slice("plain", at, width)).alias("hash"),
+                F.slice("valued", at, width).alias("tokens"),
+            ),
+        )
+
+    widths = widths or [F.least(F.size("plain"), F.lit(WINDOW))]
+    return settle_columns(tokens).select(*keys, F.inline(F.concat(*[windows(width) for width in widths])))
 
 
 def passages(hits: DataFrame) -> DataFrame:
@@ -116,24 +122,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float
     hashes = items.select("hash").distinct()
 
     # Windows at every fourth token find each shared run of eleven tokens; only
-    # documents with such a window are then read at every token.
-    tokens = settle_columns(docs.select(row_key().alias("row"), template_tokens(F.col("text")).alias("tokens")))
-    starts = window_starts(F.col("tokens"), STRIDE)
-    sparse = tokens.select(
-        "row", F.explode(F.transform(starts, lambda at: F.xxhash64(F.slice("tokens", at, WINDOW)))).alias("hash")
+    # documents with such a window are then read at every token.  Shorter items
+    # are looked up at every token from the start.
+    lengths = items.groupBy("item_id").agg(
+        F.count_distinct("item_place").alias("n"), F.max(F.col("item_place") + F.size("item_tokens") - 1).alias("length")
     )
+    short = lengths.where(F.col("length") < WINDOW + STRIDE - 1).select("length").distinct().collect()
+    strides = {WINDOW: STRIDE} | {min(row["length"], WINDOW): 1 for row in short}
+    tokens = settle_columns(docs.select(row_key().alias("row"), template_tokens(F.col("text")).alias("tokens")))
+
+    def hashes_of(width: int) -> Column:
+        starts = window_starts(F.col("tokens"), strides[width], width)
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("tokens", at, width)))
+
+    sparse = tokens.select("row", F.explode(F.concat(*map(hashes_of, strides))).alias("hash"))
     near = stored(
         sparse.join(bounded_broadcast(hashes), "hash", "left_semi").select("row").distinct(), "benchmark-candidates"
     )
     candidates = docs.select("doc_id", "text", row_key().alias("row")).join(bounded_broadcast(near), "row", "left_semi")
+    words = F.size(F.filter("item_tokens", lambda token: ~token.rlike(f"^{MARKS}")))
     found = (
-        all_windows(candidates.select("row", "text"), "row")
+        all_windows(candidates.select("row", "text"), "row", widths=list(strides))
         .join(bounded_broadcast(items), "hash")
+        .where((F.size("tokens") >= WINDOW) | (words >= MIN_WORDS) | (F.col("tokens") == F.col("item_tokens")))
         .select("row", "item_id", "item_place", "item_tokens", "place", "tokens")
     )
-    lengths = items.groupBy("item_id").agg(
-        F.count_distinct("item_place").alias("n"), F.max(F.col("item_place") + F.size("item_tokens") - 1).alias("length")
-    )
     found = stored(passages(found.join(bounded_broadcast(lengths), "item_id")), "benchmark-passages")
 
     at = ["row", "item_id", "passage"]
@@ -161,9 +174,10 @@ def contaminated(matches: DataFrame, min_consistent: float = MIN_CONSISTENT) ->
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage.
 
-    Null and empty texts stay, and so do texts shorter than a window of
-    ``WINDOW`` tokens; benchmark items that short are not searched for.  An
-    empty benchmark removes nothing.  All columns pass through.
+    Null and empty texts stay.  Benchmark items with fewer than ``WINDOW``
+    tokens count where they are found whole, and with their own values if they
+    have fewer than ``MIN_WORDS`` plain words.  An empty benchmark removes
+    nothing.  All columns pass through.
     """
     found = stored(contaminated(benchmark_matches(docs, benchmark)).select("row").distinct(), "contaminated")
     rows = docs.select(packed_rows(docs).alias("kept"), row_key().alias("row"))
