@@ -3,7 +3,9 @@
 The tree routes a line by its number of tokens and its leading tokens to a
 leaf.  Within a leaf, a token that is common at its position is part of a
 template and any other token is a variable field, so that lines that differ
-only in names, times or counts share a template.
+only in names, times or counts share a template.  In a large leaf names are
+common too; a second, wider template keeps only the tokens that are about as
+common as the line's other ones.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ LEADING = 3
 MIN_TOKENS = 5
 MIN_DOCS = 3
 CONSTANT_SHARE = 0.6
+# Share of the usual count of a line's tokens that a token of its wider template has, and
+# share of its rarest token's lines that such a template covers; common words that meet by chance cover less.
+WIDE_SHARE = 0.5
 FIELD = "<*>"
 
 
@@ -60,21 +65,36 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens: int =
     )
     shapes = marked.groupBy("leaf", "key").agg(
         F.count("*").alias("n"),
-        F.sum(F.col("constant").cast("int")).alias("constants"),
-        F.sum((F.col("constant") & (F.col("place") >= LEADING)).cast("int")).alias("after"),
         F.sum(((F.col("word") != FIELD) & (F.col("place") >= LEADING)).cast("int")).alias("words_after"),
-        # The order of rows in a group is not fixed; a sum of hashes does not need it.
-        F.sum(F.when(F.col("constant"), F.xxhash64("place", "word") % (2**40))).alias("template"),
+        F.collect_list(
+            F.when(F.col("constant"), F.struct("held", "place", (F.xxhash64("place", "word") % (2**40)).alias("hash")))
+        ).alias("narrow"),
     )
-    shapes = shapes.where(
-        (F.col("constants") >= F.col("n") / 2) & (F.col("after") >= CONSTANT_SHARE * F.col("words_after"))
-    ).select("leaf", "key", "template")
+    # The usual count is taken from the narrow template alone, so lines that share it share the wide one.
+    after = lambda tokens: F.filter(tokens, lambda token: token["place"] >= LEADING)
+    counts = F.array_sort(F.transform(after(F.col("narrow")), lambda token: token["held"]))
+    shapes = settle_columns(shapes.withColumn("usual", F.get(counts, F.floor(F.size(counts) / 2).cast("int"))))
+    wide = F.filter("narrow", lambda token: (token["place"] < LEADING) | (token["held"] >= WIDE_SHARE * F.col("usual")))
+    shapes = settle_columns(shapes.withColumn("wide", wide))
+
+    def template(tokens: str, lines: Column) -> Column:
+        fits = (F.size(tokens) >= F.col("n") / 2) & (F.size(after(F.col(tokens))) >= CONSTANT_SHARE * F.col("words_after"))
+        # The order of rows in a group is not fixed; a sum of hashes does not need it.
+        total = F.aggregate(tokens, F.lit(0).cast("long"), lambda sum_, token: sum_ + token["hash"])
+        return F.when(fits, F.struct(total.alias("template"), lines.cast("double").alias("least_lines")))
+
+    rarest = F.array_min(F.transform(after(F.col("wide")), lambda token: token["held"]))
+    wider = F.when(F.size("wide") < F.size("narrow"), template("wide", WIDE_SHARE * rarest))
+    shapes = shapes.select("leaf", "key", F.inline(F.array_compact(F.array(template("narrow", F.lit(0)), wider))))
 
     held = found.select("row", "line_no", "leaf", "key").join(shapes, ["leaf", "key"]).drop("key")
     held = stored(held, "line-templates")
-    by_doc = held.select("leaf", "template", "row").distinct()
-    recurring = by_doc.groupBy("leaf", "template").agg(F.count("*").alias("docs"), F.min("row").alias("first"))
-    dropped = held.join(recurring.where(F.col("docs") >= min_docs), ["leaf", "template"]).where("row <> first")
+    by_doc = held.groupBy("leaf", "template", "row").agg(F.count("*").alias("lines"), F.max("least_lines").alias("least_lines"))
+    recurring = by_doc.groupBy("leaf", "template").agg(
+        F.count("*").alias("docs"), F.min("row").alias("first"), F.sum("lines").alias("lines"), F.max("least_lines").alias("least_lines")
+    )
+    recurring = recurring.where((F.col("docs") >= min_docs) & (F.col("lines") >= F.col("least_lines")))
+    dropped = held.join(recurring.select("leaf", "template", "first"), ["leaf", "template"]).where("row <> first")
     return dropped.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
 
 
