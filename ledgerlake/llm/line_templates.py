@@ -20,6 +20,8 @@ from ledgerlake.operators.sizing import bounded_broadcast
 LEADING = 3
 MIN_TOKENS = 5
 MIN_DOCS = 3
+# Exactly repeated lines of more tokens than this recur from two documents on.
+LONG = 50
 CONSTANT_SHARE = 0.6
 # Share of the usual count of a line's tokens that a token of its wider template has, and
 # share of its rarest token's lines that such a template covers; common words that meet by chance cover less.
@@ -40,14 +42,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens: int =
     no content is lost from the corpus as a whole.
     """
     lines = docs.select(row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = settle_columns(lines.select("row", "line_no", masked(F.col("line")).alias("line")))
+    lines = settle_columns(lines.select("row", "line_no", F.xxhash64(F.trim("line")).alias("exact"), masked(F.col("line")).alias("line")))
     lines = settle_columns(lines.withColumn("tokens", F.size(F.split("line", " "))))
     routed = lines.where(F.col("tokens") >= min_tokens).select(
-        "row", "line_no", "line", F.xxhash64("tokens", F.substring_index("line", " ", LEADING)).alias("leaf")
+        "row", "line_no", "line", "tokens", "exact", F.xxhash64("tokens", F.substring_index("line", " ", LEADING)).alias("leaf")
     )
 
+    enough = lambda docs: docs >= F.when(F.col("tokens") > LONG, min(min_docs, 2)).otherwise(min_docs)
     # Only leaves with enough lines can hold a recurring template.
-    leaves = stored(routed.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "line-leaves")
+    leaves = stored(routed.groupBy("leaf", "tokens").count().where(enough(F.col("count"))).select("leaf"), "line-leaves")
     found = stored(
         routed.join(bounded_broadcast(leaves), "leaf").withColumn("key", F.xxhash64("line")), "lines"
     )
@@ -88,12 +91,17 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens: int =
     shapes = shapes.select("leaf", "key", F.inline(F.array_compact(F.array(template("narrow", F.lit(0)), wider))))
 
     held = found.select("row", "line_no", "leaf", "key").join(shapes, ["leaf", "key"]).drop("key")
+    repeated = found.where(F.col("tokens") > LONG).select("row", "line_no", "leaf", F.col("exact").alias("template"))
+    held = held.withColumn("least_docs", F.lit(min_docs)).unionByName(
+        repeated.withColumns({"least_lines": F.lit(0.0), "least_docs": F.lit(min(min_docs, 2))})
+    )
     held = stored(held, "line-templates")
-    by_doc = held.groupBy("leaf", "template", "row").agg(F.count("*").alias("lines"), F.max("least_lines").alias("least_lines"))
+    by_doc = held.groupBy("leaf", "template", "row").agg(F.count("*").alias("lines"), F.max("least_lines").alias("least_lines"), F.max("least_docs").alias("least_docs"))
     recurring = by_doc.groupBy("leaf", "template").agg(
-        F.count("*").alias("docs"), F.min("row").alias("first"), F.sum("lines").alias("lines"), F.max("least_lines").alias("least_lines")
+        F.count("*").alias("docs"), F.min("row").alias("first"), F.sum("lines").alias("lines"), F.max("least_lines").alias("least_lines"),
+        F.max("least_docs").alias("least_docs"),
     )
-    recurring = recurring.where((F.col("docs") >= min_docs) & (F.col("lines") >= F.col("least_lines")))
+    recurring = recurring.where((F.col("docs") >= F.col("least_docs")) & (F.col("lines") >= F.col("least_lines")))
     dropped = held.join(recurring.select("leaf", "template", "first"), ["leaf", "template"]).where("row <> first")
     return dropped.groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
 
@@ -101,6 +109,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens: int =
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens: int = MIN_TOKENS) -> DataFrame:
     """``docs`` without lines whose template recurs in ``min_docs`` documents, plus ``lines_dropped``.
 
+    Lines of more than ``LONG`` tokens also go when two documents hold them exactly.
+
     All rows stay; a document of which every line is dropped has an empty
     text, and a null text stays null.  Lines of fewer than ``min_tokens``
     tokens, empty ones included, are never dropped.  Rows equal in doc_id and
