@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "novel")
 # Strings that may be secrets of unknown form, and words that make one likely before them.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|private|access|secret|token|pass|pwd|key|signature|session", re.IGNORECASE)
+# What lies between two lines of one key, also in quotes or with escaped line ends.
+NEXT_LINE = re.compile(r"""["'+,\x20\t]*(?:\\n)?["'+,\x20\t]*\r?\n["'>#*\x20\t]*""")
 CONTEXT = 64
 MIN_NOVELTY = 0.7
 
@@ -78,14 +80,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, taken: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Strings near a sensitive word that hardly compress and overlap none of ``taken``."""
+    """Strings near a sensitive word that hardly compress and overlap none of ``taken``.
+
+    A line that follows a found one directly, as in a key of several lines, is near the same word.
+    """
     found = []
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
         if match[0].isalpha() or not any(char.isdigit() for char in match[0]):
             continue
         before = text[max(0, start - CONTEXT) : start]
-        if any(start < b and a < end for a, _, b in taken) or not SENSITIVE.search(before):
+        goes_on = found and start - found[-1][2] <= CONTEXT and NEXT_LINE.fullmatch(text, found[-1][2], start)
+        if any(start < b and a < end for a, _, b in taken) or not (goes_on or SENSITIVE.search(before)):
             continue
         if novelty(before, match[0]) >= MIN_NOVELTY:
             found.append((start, 3, end))
