@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerlake.operators.sizing import bounded_broadcast
 from ledgerlake.session import new_run_folder
 from ledgerlake.sources.tables import table_path
 
@@ -65,6 +66,29 @@ def measured_rows(df: DataFrame, measure: Callable[[pa.StructArray], list[pa.Arr
     return with_columns(packed.mapInArrow(run, schema), "row", {name: F.col(name) for name in added.names})
 
 
+def numbered(rows: DataFrame, group: str, order: list[str], job: str) -> DataFrame:
+    """``rows`` with ``place``, their position from 0 in their group by ``order`` (nulls first), and the group's ``size``.
+
+    Rows are sorted over all tasks, so a group of any size is numbered by many
+    of them.  ``group`` and ``order`` name columns; ``group`` holds no nulls.
+    """
+    keys = [F.col(name).asc_nulls_first() for name in (group, *order)]
+    spread = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    spread = spread.withColumns({"part": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
+    spread = stored(spread, job)
+    # One row per task and group that it holds.
+    runs = spread.groupBy(group, "part").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        group,
+        "part",
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
+        F.sum("n").over(Window.partitionBy(group)).alias("size"),
+    )
+    placed = spread.join(bounded_broadcast(runs), [group, "part"])
+    return placed.select(*rows.columns, (F.col("row_id") + F.col("shift")).alias("place"), "size")
+
+
 def components(links: DataFrame, job: str) -> DataFrame:
     """Connected components of the links (a, b): one row (node, component) per linked node.
 
