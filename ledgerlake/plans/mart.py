@@ -23,7 +23,7 @@ from ledgerlake.plans.ingest import (
     write_topic_load,
 )
 from ledgerlake.schemas import MART_COLUMNS
-from ledgerlake.session import new_run_folder
+from ledgerlake.session import new_run_folder, shared_folder
 from ledgerlake.sinks import mart as mart_sink
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import tables, topic
@@ -97,6 +97,41 @@ def refresh_mart_days(
     return Refresh(mart=mart_sink.read_mart(spark, path=mart_path), days=days)
 
 
+def restate_mart_days(
+    spark: SparkSession, transactions: DataFrame, rates: DataFrame, mart_path: str, start: str, end: str | None
+) -> Refresh:
+    """Give the published days in [start, end] the figures that staging gives now.
+
+    Days that the mart lacks are never inserted.  Each day of the range is
+    reported as ``restated``, ``unchanged``, ``absent`` (not published) or
+    ``not computable`` (no dollar-view rows, or withheld), which keeps its
+    stored figures.  The mart has a further column ``restated``.
+    """
+    start, end = calendar.resolve_range(start, end)
+    view = conversion.transactions_dollars_view(
+        conversion.restrict_days(transactions, start, end), conversion.restrict_rate_days(rates, start, end)
+    )
+    shared_folder(spark)
+    figures = metrics.daily_global_metrics(view).checkpoint(eager=True)
+    changed = mart_sink.replace_days(spark, figures, mart_path).select("date_update", F.lit(True).alias("restated"))
+    mart = mart_sink.read_mart(spark, mart_path)
+    flagged = mart.join(changed, "date_update", "left").withColumn("restated", F.coalesce("restated", F.lit(False)))
+    asked = calendar.date_range(spark, start, end).select(F.col("day").alias("date_update"))
+    days = (
+        asked.join(flagged.select("date_update", "restated"), "date_update", "left")
+        .join(figures.select("date_update", F.lit(True).alias("computed")), "date_update", "left")
+        .select(
+            F.col("date_update").alias("day"),
+            F.when(F.col("restated").isNull(), "absent")
+            .when(F.col("restated"), "restated")
+            .when(F.col("computed"), "unchanged")
+            .otherwise("not computable")
+            .alias("status"),
+        )
+    )
+    return Refresh(mart=flagged.select(*MART_COLUMNS, "restated"), days=days)
+
+
 def seed_mart(spark: SparkSession, published: DataFrame, run: str) -> str:
     """A writable mart holding the published rows (the input folder stays read-only)."""
     path = f"{run}/mart"
@@ -140,6 +175,14 @@ def refresh_mart(
     return result.mart.select(*MART_COLUMNS)
 
 
+def restated_mart(spark: SparkSession, folder: str, start: str = "2022-10-01", end: str | None = "2022-10-05") -> DataFrame:
+    """The published mart after restating the days from ``start`` to ``end``, each marked by whether it changed."""
+    path = seed_mart(spark, tables.published_mart(spark, folder), new_run_folder(spark, "restate_mart_days"))
+    return restate_mart_days(
+        spark, tables.transactions(spark, folder), tables.currencies(spark, folder), path, start, end
+    ).mart
+
+
 def run_files_to_mart(
     spark: SparkSession,
     lines: DataFrame,

@@ -261,6 +261,15 @@ WHERE date_update NOT IN (SELECT date_update FROM published_metrics)
   AND date_update BETWEEN DATE '2022-10-01' AND DATE '2022-10-31'
 """
 
+_FIGURES = ("currency_from", "amount_total", "cnt_transactions", "avg_transactions_per_account", "cnt_accounts_make_transactions")
+RESTATE_MART_DAYS_SQL = f"""WITH {DAILY_MART_CTES}
+SELECT p.date_update,
+       {", ".join(f"CASE WHEN m.date_update IS NULL THEN p.{c} ELSE m.{c} END AS {c}" for c in _FIGURES)},
+       m.date_update IS NOT NULL AND ({" OR ".join(f"p.{c} IS DISTINCT FROM m.{c}" for c in _FIGURES)}) AS restated
+FROM published_metrics p
+LEFT JOIN mart_rows m ON m.date_update = p.date_update AND m.date_update BETWEEN '2022-10-01' AND '2022-10-05'
+"""
+
 WRITE_MART_TABLE_SQL = DAILY_GLOBAL_METRICS_SQL
 
 MART_DRIFT_SQL = f"""WITH {DAILY_MART_CTES}
@@ -557,6 +566,7 @@ def reference_queries() -> dict[str, str]:
         "missing_mart_days": MISSING_MART_DAYS_SQL,
         "merge_insert_only": MERGE_INSERT_ONLY_SQL,
         "refresh_mart": REFRESH_MART_SQL,
+        "restate_mart_days": RESTATE_MART_DAYS_SQL,
         "write_mart_table": WRITE_MART_TABLE_SQL,
         "mart_drift": MART_DRIFT_SQL,
         "distinct_transaction_dates": DISTINCT_TRANSACTION_DATES_SQL,

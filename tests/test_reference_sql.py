@@ -36,6 +36,7 @@ QUERIES = {
     "missing_mart_days": quality.missing_mart_days,
     "merge_insert_only": mart.merge_insert_only,
     "refresh_mart": mart.refresh_mart,
+    "restate_mart_days": mart.restated_mart,
     "write_mart_table": mart.write_mart_table,
     "mart_drift": quality.mart_drift,
     "distinct_transaction_dates": quality.distinct_transaction_dates,
