@@ -63,7 +63,7 @@ def ingest_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         records = topic.read_kafka(spark, _options(args.kafka_option))
     load = f"{new_run_folder(spark, 'ingest-topic')}/messages"
     write_topic_load(records, load)
-    accepted = accepted_topic_rows(spark, load, "timestamp")
+    accepted = accepted_topic_rows(spark, load, "topic", "timestamp")
     stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
     stage_topic_rows(accepted, f"{args.staging}/transactions", f"{args.staging}/currencies", stored)
     return accepted.groupBy("target").count()

@@ -14,7 +14,8 @@ UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0
 def first_number_in_name(name: Column) -> Column:
     """The first run of ASCII digits in a name as an integer, or -1 without digits.
 
-    A number beyond 64 bits counts as the largest one, so that it sorts last.
+    A number beyond 64 bits counts as the largest one; ``load_order`` still
+    tells such numbers apart.
     """
     digits = F.regexp_extract(name, r"([0-9]+)", 1)
     # Strip leading zeros so very long zero-padded runs still parse.
@@ -23,6 +24,15 @@ def first_number_in_name(name: Column) -> Column:
     return F.when(digits == "", F.lit(-1).cast("bigint")).otherwise(value)
 
 
+def load_order(name: Column) -> Column:
+    """Sorts files by the first number in their name, of any length, then by name; unnumbered ones come first.
+
+    Without leading zeros, the number with more digits is the larger one.
+    """
+    digits = F.regexp_replace(F.regexp_extract(name, r"([0-9]+)", 1), r"^0+(?=[0-9])", "")
+    return F.struct(F.length(digits).alias("digits"), digits.alias("number"), name.alias("file_name"))
+
+
 def route_by_name(
     name: Column,
     currencies_word: str = settings.CURRENCIES_WORD,

@@ -19,6 +19,7 @@ from ledgerlake.functions.names import (
     empty_to_null,
     first_number_in_name,
     is_uuid_text,
+    load_order,
     longer_than,
     route_by_name,
     strip_carriage_return,
@@ -32,6 +33,8 @@ from ledgerlake.session import shared_folder
 RATE_KEY = ["date_update", "currency_code", "currency_code_with"]
 # Field order of a rate file (differs from the table order).
 RATE_FILE_FIELDS = ["currency_code", "currency_code_with", "date_update", "currency_code_div"]
+# Reject reason of every line in a refused rate file.
+REFUSED = "file refused: rate key conflict"
 
 
 def file_names(lines: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def order_files_by_sequence(files: DataFrame) -> DataFrame:
     return seq.select(
         "file_name",
         "sequence",
-        F.row_number().over(Window.orderBy("sequence", "file_name")).cast("int").alias("load_rank"),
+        F.row_number().over(Window.orderBy(load_order(F.col("file_name")))).cast("int").alias("load_rank"),
     )
 
 
@@ -255,7 +258,7 @@ def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates:
 
     candidates = files.where(~F.col("_refused_alone")).select("file_name", "sequence")
     cand_keys = keyed.join(candidates, "file_name", "inner").select(
-        "file_name", F.struct("sequence", "file_name").alias("_order"), *RATE_KEY
+        "file_name", load_order(F.col("file_name")).alias("_order"), *RATE_KEY
     ).distinct().checkpoint(eager=True)
 
     # Only files holding a key that another candidate also holds need the
@@ -264,7 +267,7 @@ def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates:
     contested = cand_keys.join(shared_keys, RATE_KEY, "left_semi").select("file_name").distinct().checkpoint(eager=True)
     decided = candidates.join(contested, "file_name", "left_anti").select("file_name", F.lit(True).alias("accepted"))
     undecided = candidates.join(contested, "file_name", "left_semi").select(
-        "file_name", F.struct("sequence", "file_name").alias("_order")
+        "file_name", load_order(F.col("file_name")).alias("_order")
     )
     cand_keys = cand_keys.join(contested, "file_name", "left_semi")
     remaining = contested.count()
@@ -301,6 +304,13 @@ def enforce_rate_key(rate_rows: DataFrame, rate_files: DataFrame, stored_rates:
     )
 
 
+def refused_lines(rate_lines: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Lines of refused rate files as rejects, blank ones left out (``rate_lines`` as parsed)."""
+    refused = decisions.where(~F.col("accepted")).select("file_name")
+    kept = rate_lines.where(~F.col("blank")).join(bounded_broadcast(refused), "file_name", "left_semi")
+    return kept.select("file_name", "line_no", "line", F.lit(REFUSED).alias("reason"))
+
+
 def resent_file_pairs(lines: DataFrame, order: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file exactly, with the earliest such file.
 
@@ -316,7 +326,7 @@ def resent_file_pairs(lines: DataFrame, order: DataFrame) -> DataFrame:
     )
     ranked = fp.join(order.select("file_name", "sequence"), "file_name")
     group = ["_n", "_h1", "_h2"]
-    first = ranked.groupBy(*group).agg(F.min(F.struct("sequence", "file_name")).alias("_first"))
+    first = ranked.groupBy(*group).agg(F.min(load_order(F.col("file_name"))).alias("_first"))
     candidates = (
         ranked.join(first, group)
         .where(F.col("file_name") != F.col("_first.file_name"))

@@ -187,9 +187,9 @@ def staged_records(records: DataFrame) -> DataFrame:
     the records feeds both staging tables and the quarantine.  Each value is
     parsed once as an envelope and its payload once, with the schema of its
     route only; validity checks re-parse only unrouted or corrupt records.
-    The delivery time is passed on where the records have it.
+    Topic and delivery time are passed on where the records have them.
     """
-    delivery = [*_ID, *(["timestamp"] if "timestamp" in records.columns else [])]
+    delivery = [*_ID, *[name for name in ("topic", "timestamp") if name in records.columns]]
     text = value_text()
     envelopes = records.select(
         *delivery,

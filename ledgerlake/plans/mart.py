@@ -240,7 +240,7 @@ def run_topic_to_mart(
     rate_path = f"{staging_root}/staging_currencies"
     write_topic_load(records, load_path, mode="overwrite")
     stored = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
-    stage_topic_rows(accepted_topic_rows(spark, load_path, "timestamp"), tx_path, rate_path, stored)
+    stage_topic_rows(accepted_topic_rows(spark, load_path, "topic", "timestamp"), tx_path, rate_path, stored)
     transactions = base_transactions.unionByName(_read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
     rates = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
     return refresh_mart_days(spark, transactions, rates, mart_path, start, end)

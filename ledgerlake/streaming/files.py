@@ -109,7 +109,7 @@ def stage_landing_batch(
         .unionByName(
             rates.join(refused_files, "file_name", "left_semi")
             .where(~F.col("blank") & F.col("reason").isNull())
-            .select("file_name", "line_no", "line", F.lit("file refused: rate key conflict").alias("reason"))
+            .select("file_name", "line_no", "line", F.lit(files.REFUSED).alias("reason"))
         )
     )
     rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(

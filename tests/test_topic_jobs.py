@@ -1,15 +1,18 @@
 """Topic rows in the mart, in relational tables and in the merged staging table, against SQL over the parsed rows."""
 
+import json
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import files, messages
-from ledgerlake.plans import mart, metrics, quality, relational, staging
+from ledgerlake.plans import mart, metrics, new_messages, quality, relational, staging
 from ledgerlake.plans.ingest import accepted_topic_rows, stage_topic_rows, write_topic_load
-from ledgerlake.schemas import RATES, STAGED_COLUMNS, TRANSACTION_COLUMNS
-from ledgerlake.sinks.jdbc import append_missing_jdbc, embedded_derby_connection, read_jdbc
+from ledgerlake.plans.new_messages import load_new_messages
+from ledgerlake.schemas import RATES, STAGED_COLUMNS, TOPIC_COLUMNS, TRANSACTION_COLUMNS
+from ledgerlake.sinks.jdbc import append_jdbc, embedded_derby_connection, insert_missing_jdbc, read_jdbc
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import tables
 from ledgerlake.sources.topic import read_recorded_topic_stream
@@ -46,13 +49,85 @@ def test_relational_tables_hold_every_accepted_record_once(spark, parsed):
         assert not extra and not missing, (job, list(extra)[:3], list(missing)[:3])
 
 
-def test_a_write_that_was_cut_short_is_completed_without_repeats(spark):
+def test_rows_are_inserted_once_whatever_is_repeated(spark):
     connection = embedded_derby_connection("cut_short")
-    rows = spark.createDataFrame([(0, 1, "a"), (0, 2, ""), (1, 2, None)], "src int, pos bigint, word string")
-    append_missing_jdbc(rows.where("pos = 1"), "CUT", connection, "src", "pos")
-    for _ in range(2):
-        append_missing_jdbc(rows, "CUT", connection, "src", "pos")
-    assert as_multiset(read_jdbc(spark, "CUT", connection).collect()) == as_multiset(rows.collect())
+    rows = spark.createDataFrame([("a", 0, 1, "x"), ("a", 0, 2, ""), ("b", 0, 2, None)], "src string, part int, pos bigint, word string")
+    key = ["src", "part", "pos"]
+    insert_missing_jdbc(rows.where("pos = 1"), "CUT", connection, key)
+    # Tasks repeated after their commit leave their rows twice in one write.
+    for written in (rows.union(rows), rows, rows.limit(0)):
+        insert_missing_jdbc(written, "CUT", connection, key)
+        back = read_jdbc(spark, "CUT", connection, split_on="pos", num_partitions=2)
+        assert as_multiset(back.collect()) == as_multiset(rows.collect())
+    assert back.rdd.getNumPartitions() == 1
+    insert_missing_jdbc(rows.withColumn("pos", F.col("pos") + 10), "CUT", connection, key)
+    assert read_jdbc(spark, "CUT", connection, split_on="pos", num_partitions=2).rdd.getNumPartitions() == 2
+    with pytest.raises(Exception, match="(?i)duplicate key"):
+        append_jdbc(rows.limit(1), "CUT", connection)
+
+
+def two_topics(spark):
+    """The recorded topic, and the same records again as another topic."""
+    records = tables.topic_records(spark, data_dir("sf0.001"))
+    return records.unionByName(records.withColumn("topic", F.lit("other"))).select(*TOPIC_COLUMNS)
+
+
+def test_topics_with_equal_offsets_are_both_stored(spark, scratch):
+    both = two_topics(spark)
+    write_topic_load(both, f"{scratch}/load")
+    accepted = accepted_topic_rows(spark, f"{scratch}/load", "topic", "timestamp")
+    expected = accepted.where("target = 'transactions'").count()
+    for topic in ("other", None):
+        part = accepted.where(F.col("topic") == "other") if topic else accepted
+        stage_topic_rows(part, f"{scratch}/tx", f"{scratch}/rates", spark.createDataFrame([], RATES))
+    assert read_staging_transactions(spark, f"{scratch}/tx").count() == expected
+
+    both.write.parquet(f"{scratch}/topics")
+    connection = embedded_derby_connection("two_topics")
+    stream = read_recorded_topic_stream(spark, f"{scratch}/topics")
+    relational.start_topic_tables(
+        stream, relational.TABLE_NAMES, connection, f"{scratch}/batches", f"{scratch}/checkpoint", available_now=True
+    ).awaitTermination()
+    assert relational.read_topic_tables(spark, relational.TABLE_NAMES, connection).count() == accepted.count()
+
+
+def test_later_runs_read_only_new_records(spark, scratch):
+    records = two_topics(spark)
+    middle = records.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    load = lambda rows: load_new_messages(spark, rows, f"{scratch}/offsets", f"{scratch}/staging", unique_rates=False)
+    first = load(records.where(F.col("offset") <= middle)).collect()
+    second = load(records).collect()
+    assert load(records).count() == 0
+    assert min(row["offset"] for row in second) > middle >= max(row["offset"] for row in first)
+    write_topic_load(records, f"{scratch}/whole")
+    whole = accepted_topic_rows(spark, f"{scratch}/whole", "topic")
+    assert as_multiset((row["topic"], row["partition"], row["offset"]) for row in first + second) == as_multiset(
+        whole.select("topic", "partition", "offset").collect()
+    )
+    held = [read(spark, f"{scratch}/staging/{kind}").count() for read, kind in ((read_staging_transactions, "transactions"), (read_staging_currencies, "currencies"))]
+    assert held == [whole.where(F.col("target") == kind).count() for kind in ("transactions", "currencies")]
+
+
+def test_a_run_that_fails_before_its_offsets_are_stored_is_repeated(spark, scratch, monkeypatch):
+    records = tables.topic_records(spark, data_dir("sf0.001"))
+
+    def killed(*_):
+        raise RuntimeError("killed")
+
+    load = lambda: load_new_messages(spark, records, f"{scratch}/offsets", f"{scratch}/staging")
+    monkeypatch.setattr(new_messages, "store_offsets", killed)
+    with pytest.raises(RuntimeError):
+        load()
+    monkeypatch.undo()
+    counts = [read_staging_transactions(spark, f"{scratch}/staging/transactions").count()]
+    accepted = load()
+    counts.append(read_staging_transactions(spark, f"{scratch}/staging/transactions").count())
+    assert counts == [accepted.where("target = 'transactions'").count()] * 2
+
+
+def test_kafka_reader_goes_on_after_stored_offsets(spark):
+    offsets = spark.createDataFrame([("pay", 0, 41), ("gone", 0, 7)], new_messages.OFFSETS)
+    assert json.loads(new_messages.kafka_start(offsets, {"pay": 2})) == {"pay": {"0": 42, "1": -2}}
 
 
 def test_merged_staging_holds_each_row_once(spark, parsed):
@@ -111,7 +186,7 @@ def test_topic_run_inserts_the_days_of_the_enlarged_staging(spark, parsed):
 
 def test_staging_the_topic_again_adds_nothing(spark, scratch):
     write_topic_load(tables.topic_records(spark, data_dir("sf0.001")), f"{scratch}/load")
-    accepted = accepted_topic_rows(spark, f"{scratch}/load", "timestamp")
+    accepted = accepted_topic_rows(spark, f"{scratch}/load", "topic", "timestamp")
     counts = []
     stored = spark.createDataFrame([], RATES)
     for _ in range(2):
