@@ -6,6 +6,7 @@ size is read by many tasks:
 
 * lines are split on ``\n`` only, so a trailing carriage return stays part of
   the line (the loaders remove it);
+* a file may also land in parts, as a folder of text files that Spark wrote;
 * within each file split, rows get consecutive ids in read order; a small
   table of (file, split start, first id, line count) - one row per split -
   gives each split the number of lines before it in its file, and
@@ -27,27 +28,34 @@ from ledgerlake.schemas import LINES
 
 
 def _raw_lines(df: DataFrame) -> DataFrame:
+    """Lines with their file, and with the part and position they were read from.
+
+    A file that was landed in parts is a folder ``file_name=<name>``; its parts
+    follow each other in order of their names.
+    """
+    name, part = F.col("_metadata.file_name"), F.lit("")
+    if "file_name" in df.columns:
+        name, part = F.col("file_name"), name
     return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+        name.alias("file_name"), part.alias("part"), F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line")
     )
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Raw rows ``(file_name, block_start, line)`` in read order -> numbered lines.
+    """Raw rows ``(file_name, part, block_start, line)`` in read order -> numbered lines.
 
     ``raw`` must come straight from a file scan: ids from
     ``monotonically_increasing_id`` are consecutive within one split and the
     same each time the scan runs.
     """
     with_id = raw.withColumn("_id", F.monotonically_increasing_id())
-    splits = with_id.groupBy("file_name", "block_start").agg(
+    place = ["file_name", "part", "block_start"]
+    splits = with_id.groupBy(*place).agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
     )
-    before = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file_name").orderBy("part", "block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = with_id.join(bounded_broadcast(splits), ["file_name", "block_start"])
+    numbered = with_id.join(bounded_broadcast(splits), place)
     return numbered.select(
         "file_name",
         (F.col("_base") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
@@ -90,13 +98,22 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landing_folder(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, in_parts: bool = False
+) -> DataFrame:
     """New files of the folder as a stream of raw lines (each file once).
 
-    Rows are ``(file_name, block_start, line)``; number them per micro-batch
-    with ``number_lines`` (a micro-batch always holds whole files).
+    Rows are ``(file_name, part, block_start, line)``; number them per
+    micro-batch with ``number_lines``, which needs whole files.  With
+    ``in_parts``, each file is a folder ``file_name=<name>`` of text files, as
+    Spark writes them; it must be complete when it lands, and the number of
+    files per trigger can't be limited.
     """
+    if in_parts and max_files_per_trigger:
+        raise ValueError("files that land in parts can't be divided over triggers")
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if in_parts:
+        reader = reader.schema("value string, file_name string")
     return _raw_lines(reader.text(folder, lineSep="\n"))

@@ -126,11 +126,15 @@ def start_landing_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     tables_root: str | None = None,
+    in_parts: bool = False,
 ) -> StreamingQuery:
-    """Stream new landing files into staging; each file once across restarts."""
+    """Stream new landing files into staging; each file once across restarts.
+
+    With ``in_parts``, every file is a folder of text files, see ``stream_landing_folder``.
+    """
     if not checkpoint:
         raise ValueError("a checkpoint location is required for a streaming job")
-    lines = stream_landing_folder(spark, landing_folder, max_files_per_trigger)
+    lines = stream_landing_folder(spark, landing_folder, max_files_per_trigger, in_parts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stage_landing_batch(spark, batch, stored_rates, output, batch_id, tables_root)

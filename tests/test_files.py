@@ -252,3 +252,45 @@ def test_only_new_landing_files_are_read(spark, scratch):
         [(n, dt.datetime(2022, 10, 2)) for n in ("transactions_batch_1.csv", "transactions_batch_2.csv")], schemas.LEDGER
     )
     assert read_new_landing_files(spark, folder, everything).count() == 0
+
+
+def test_files_that_land_in_parts(spark, scratch):
+    from ledgerlake.sources.landing import number_lines, stream_landing_folder
+
+    names = ["batch 7%a=b.csv", "007", "_hidden.csv"]
+    rows = [(name, at, f"{name} line {at}" if at % 5 else "") for name in names for at in range(1, 201)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, value string").selectExpr(
+        "coalesce(file_name, '') file_name", "line_no", "value"
+    )
+    ordered = lines.repartitionByRange(7, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered.select("value", "file_name").write.partitionBy("file_name").text(f"{scratch}/landing")
+    found = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        raw = stream_landing_folder(spark, f"{scratch}/landing", in_parts=True)
+        query = raw.writeStream.foreachBatch(lambda batch, _: found.extend(map(tuple, number_lines(batch).collect())))
+        query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(found) == sorted(rows)
+
+
+def test_refused_files_return_their_lines(spark):
+    from ledgerlake.operators import files
+
+    rows = [("currencies_1.csv", 1, "420,410,2022-10-01 00:00:00,1.10"), ("currencies_2.csv", 1, "420,410,2022-10-01 00:00:00,1.20"),
+            ("currencies_2.csv", 2, " "), ("currencies_2.csv", 3, "broken")]
+    parsed = files.parse_rate_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    order = files.with_sequence(parsed.select("file_name").distinct())
+    stored = parsed.limit(0).select("date_update", "currency_code", "currency_code_with", "currency_code_div")
+    decided = files.enforce_rate_key(parsed.where("reason is null"), order, stored)
+    found = files.refused_lines(parsed, decided).collect()
+    assert sorted(tuple(row)[:3] for row in found) == [rows[1], rows[3]] and {row["reason"] for row in found} == {files.REFUSED}
+
+
+def test_long_file_numbers_are_ordered_by_value(spark):
+    from ledgerlake.operators import files
+
+    names = ["a.csv", "b0.csv", "c007.csv", "d10.csv", f"z{10**25}.csv", f"y{10**25 + 1}.csv", f"x{10**26}.csv"]
+    found = files.order_files_by_sequence(spark.createDataFrame([(name,) for name in names], "file_name string"))
+    assert [row["file_name"] for row in found.orderBy("load_rank").collect()] == names

@@ -209,7 +209,7 @@ def test_streamed_topic_rows_reach_the_staging_tables(spark, scratch):
 
 def test_a_replayed_landing_batch_is_staged_once(spark, scratch):
     raw = spark.createDataFrame(
-        [("currencies_1.csv", 0, "420,410,2022-10-01 00:00:00,1.10")], "file_name string, block_start bigint, line string"
+        [("currencies_1.csv", "", 0, "420,410,2022-10-01 00:00:00,1.10")], "file_name string, part string, block_start bigint, line string"
     )
     for _ in range(2):
         stage_landing_batch(spark, raw, spark.createDataFrame([], RATES), f"{scratch}/out", 0, scratch)
