@@ -1,8 +1,9 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m ledgerlake``.
 
     ingest-files   landing folder -> staging tables, with a fetch ledger
-    ingest-topic   message topic (Kafka options or a recorded topic) -> staging
+    ingest-topic   new records of the message topic (Kafka or recorded) -> staging
     refresh-mart   staging -> daily mart over a date range, insert-only
+    restate-mart   staging -> days of the mart that are published already
     files-to-mart  ingest-files, then refresh-mart over the enlarged staging
 
 Every job prints a small per-file or per-day status table when it is done.
@@ -16,9 +17,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas, settings
-from ledgerlake.plans.ingest import accepted_topic_rows, load_new_files, read_ledger, stage_topic_rows, write_topic_load
-from ledgerlake.plans.mart import refresh_mart_days
-from ledgerlake.session import apply_recommended_conf, new_run_folder
+from ledgerlake.plans.ingest import load_new_files, read_ledger
+from ledgerlake.plans.mart import refresh_mart_days, restate_mart_days
+from ledgerlake.plans.new_messages import kafka_start, load_new_messages, stored_offsets
+from ledgerlake.session import apply_recommended_conf
 from ledgerlake.sinks.mart import table_exists
 from ledgerlake.sinks.staging import read_staging_currencies, read_staging_transactions
 from ledgerlake.sources import landing, topic
@@ -57,16 +59,16 @@ def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def ingest_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    offsets = f"{args.staging}/offsets"
     if args.recorded:
         records = topic.read_recorded_topic(spark, args.recorded)
     else:
-        records = topic.read_kafka(spark, _options(args.kafka_option))
-    load = f"{new_run_folder(spark, 'ingest-topic')}/messages"
-    write_topic_load(records, load)
-    accepted = accepted_topic_rows(spark, load, "topic", "timestamp")
-    stored = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
-    stage_topic_rows(accepted, f"{args.staging}/transactions", f"{args.staging}/currencies", stored)
-    return accepted.groupBy("target").count()
+        options = _options(args.kafka_option)
+        if args.partitions:
+            counts = {name: int(count) for name, count in _options(args.partitions).items()}
+            options["startingOffsets"] = kafka_start(stored_offsets(spark, offsets), counts)
+        records = topic.read_kafka(spark, options)
+    return load_new_messages(spark, records, offsets, args.staging).groupBy("target").count()
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,6 +77,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh_mart_days(spark, transactions, rates, args.mart, args.start, args.end).days
 
 
+def restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    transactions = _staged(spark, f"{args.staging}/transactions", read_staging_transactions, schemas.TRANSACTIONS)
+    rates = _staged(spark, f"{args.staging}/currencies", read_staging_currencies, schemas.RATES)
+    return restate_mart_days(spark, transactions, rates, args.mart, args.start, args.end).days
+
+
 def files_to_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     ingest_files(spark, args).show(truncate=False)
     return refresh(spark, args)
@@ -103,10 +111,19 @@ def parser() -> argparse.ArgumentParser:
     t = sub.add_parser("ingest-topic")
     staging(t)
     t.add_argument("--kafka-option", action="append", default=[], help="reader option key=value (repeatable)")
+    t.add_argument(
+        "--partitions", action="append", default=[],
+        help="topic=number of its partitions (repeatable): start the Kafka read at the stored offsets",
+    )
     t.add_argument("--recorded", help="read a recorded topic (Parquet) instead of Kafka")
     r = sub.add_parser("refresh-mart")
     staging(r)
     mart(r)
+    n = sub.add_parser("restate-mart")
+    staging(n)
+    n.add_argument("--mart", required=True, help="mart table folder")
+    n.add_argument("--start", required=True, help="first day to restate")
+    n.add_argument("--end", default="", help="last day to restate; empty means the start day alone")
     m = sub.add_parser("files-to-mart")
     staging(m)
     files(m)
@@ -114,7 +131,7 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-JOBS = {"ingest-files": ingest_files, "ingest-topic": ingest_topic, "refresh-mart": refresh, "files-to-mart": files_to_mart}
+JOBS = {"ingest-files": ingest_files, "ingest-topic": ingest_topic, "refresh-mart": refresh, "restate-mart": restate, "files-to-mart": files_to_mart}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -36,6 +36,10 @@ def test_ingest_recorded_topic(spark, scratch):
     counts = {r["target"]: r["count"] for r in run(spark, ["ingest-topic", "--staging", f"{scratch}/topic", "--recorded", source]).collect()}
     assert sum(counts.values()) <= pq.read_metadata(source).num_rows
     assert set(counts) == {"transactions", "currencies"}
+    # The records are read now; refused ones are kept with their value.
+    assert run(spark, ["ingest-topic", "--staging", f"{scratch}/topic", "--recorded", source]).collect() == []
+    kept = spark.read.parquet(f"{scratch}/topic/messages/*")
+    assert kept.count() == pq.read_metadata(source).num_rows and kept.where("disposition = 'quarantine'").count() > 0
 
 
 def test_topic_rows_reach_the_mart(spark, scratch):
@@ -44,7 +48,9 @@ def test_topic_rows_reach_the_mart(spark, scratch):
     rates = read_staging_currencies(spark, f"{scratch}/staging/currencies")
     assert rates.count() == rates.select("date_update", "currency_code", "currency_code_with").distinct().count() > 0
     days = run(spark, ["refresh-mart", "--staging", f"{scratch}/staging", "--mart", f"{scratch}/mart"])
-    assert days.where("status = 'inserted'").count() > 0
+    inserted = sorted(row["day"].isoformat() for row in days.where("status = 'inserted'").collect())
+    again = ["restate-mart", "--staging", f"{scratch}/staging", "--mart", f"{scratch}/mart", "--start", inserted[0]]
+    assert [row["status"] for row in run(spark, again).collect()] == ["unchanged"]
 
 
 def test_refresh_reads_only_the_days_of_its_range(spark, scratch):
