@@ -134,6 +134,18 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_tokens:
     )
 
 
+def without_recurring_lines(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without recurring lines and without the documents that this leaves blank; columns stay as they are.
+
+    Documents that were blank before stay.
+    """
+    packed = docs.select(packed_rows(docs).alias("row"), "doc_id", "text")
+    cleaned = drop_recurring_lines(packed, **options)
+    emptied = (F.col("lines_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    kept = cleaned.where(~F.coalesce(emptied, F.lit(False))).select("row", "text")
+    return with_columns(kept, "row", {"text": F.col("text")}).select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
 def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that recur across them."""
     return drop_recurring_lines(read(spark, folder, "documents"))

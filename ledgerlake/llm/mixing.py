@@ -2,9 +2,10 @@
 
 Every source gets a target number of words.  A source whose target exceeds
 its size first repeats all its documents a whole number of times; the rest of
-the target is filled by a sample of fixed size.  The sample ranks documents
-by their random odds divided by their inclusion odds and takes them in that
-order until the words are reached.
+the target is filled by a sample of fixed size.  Longer documents, which hold
+more context, are sampled more often; those that are certain to be taken are
+allocated first.  The sample ranks documents by their random odds divided by
+their inclusion odds and takes them in that order until the words are reached.
 """
 
 from __future__ import annotations
@@ -60,37 +61,53 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COP
     )
 
 
-def sampling_plan(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
-    """Per source: its size, target, whole copies and the last rank that the sample takes.
+def inclusion_odds(classes: DataFrame) -> DataFrame:
+    """``classes`` (source, weight, words, rest) with ``inclusion``, the probability that a document is sampled.
 
-    ``docs`` has source, size and draw.  Words are first summed over slices of
-    the draw, so only the slice in which the sample ends is ever put in order.
+    It grows in proportion to the weight, so that the sample's expected words
+    are ``rest``.  Classes for which it would pass 1 are certain and leave
+    less for the others.  Running sums over the few classes of a source, the
+    heaviest first, find how many are certain.
     """
-    slices = docs.groupBy("source", F.floor(F.col("draw") * SLICES).alias("slice")).agg(F.sum("size").alias("words"))
-    slices = stored(slices, "mixing-slices")
-    plan = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
+    heavier = Window.partitionBy("source").orderBy(F.desc("weight")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("source")
+    weighed = F.col("weight") * F.col("words")
+    left = F.sum(weighed).over(whole) - F.coalesce(F.sum(weighed).over(heavier), F.lit(0.0))
+    each = (F.col("rest") - F.coalesce(F.sum("words").over(heavier), F.lit(0))) / F.when(left > 0, left)
+    tried = classes.withColumn("each", F.coalesce(each, F.lit(0.0)))
+    fits = F.when(F.col("each") * F.col("weight") <= 1, F.col("weight"))
+    found = tried.withColumn("each", F.max_by("each", fits).over(whole))
+    return found.withColumn("inclusion", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.col("each") * F.col("weight"), F.lit(1.0))))).drop("each")
+
+
+def sampling_plan(docs: DataFrame, **targets) -> DataFrame:
+    """Per source and weight: size and target of the source, whole copies, inclusion and the last rank that is taken.
+
+    ``docs`` has source, size, weight and draw.  Words are first summed over
+    slices of the rank, so only the slice in which the sample ends is ever put
+    in order.
+    """
+    classes = stored(docs.groupBy("source", "weight").agg(F.sum("size").alias("words")), "mixing-classes")
+    plan = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = plan.withColumn("copies", F.floor(ratio)).withColumn("inclusion", ratio - F.floor(ratio))
+    plan = plan.withColumn("copies", F.floor(ratio))
     plan = plan.withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-    plan = stored(plan, "mixing-plan")
+    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    plan = classes.alias("c").join(plan.alias("p"), same("c", "p")).select("c.*", "source_size", "target", "copies", "rest")
+    plan = stored(inclusion_odds(plan), "mixing-plan")
 
+    odds = bounded_broadcast(plan.select("source", "weight", "inclusion", "rest")).alias("p")
+    ranked = docs.alias("d").join(odds, same("d", "p") & (F.col("d.weight") == F.col("p.weight"))).select(
+        "d.source", "size", "rest", rank(F.col("draw"), F.col("inclusion")).alias("rank")
+    )
+    ranked = ranked.where("rank is not null").withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES))
+    slices = stored(ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.max("rest").alias("rest")), "mixing-slices")
     up_to = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = slices.withColumn("before", F.coalesce(F.sum("words").over(up_to), F.lit(0)))
-    p = plan.alias("p")
-    last = (
-        before.alias("s")
-        .join(p, F.col("s.source").eqNullSafe(F.col("p.source")))
-        .where("before < rest and before + words >= rest")
-        .select("s.source", "slice", "before", "rest", "inclusion")
-    )
-    inside = (
-        docs.alias("d")
-        .join(
-            bounded_broadcast(last).alias("l"),
-            F.col("d.source").eqNullSafe(F.col("l.source")) & (F.floor(F.col("draw") * SLICES) == F.col("slice")),
-        )
-        .select("d.source", "size", "before", "rest", "slice", rank(F.col("draw"), F.col("inclusion")).alias("rank"))
-    )
+    last = before.where("before < rest and before + words >= rest").select("source", "slice", "before")
+    inside = ranked.alias("d").join(
+        bounded_broadcast(last).alias("l"), same("d", "l") & (F.col("d.slice") == F.col("l.slice"))
+    ).select("d.source", "size", "rest", "rank", "before")
     in_order = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
     taken = inside.withColumn("through", F.col("before") + F.sum("size").over(in_order))
     # The document that crosses the target is taken if that ends nearer to it.
@@ -98,8 +115,8 @@ def sampling_plan(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
         F.max(F.when(F.col("through") - F.col("size") / 2 <= F.col("rest"), F.col("rank"))).alias("in_slice"),
         F.min("rank").alias("first"),
     )
-    return plan.alias("p").join(ends.alias("e"), F.col("p.source").eqNullSafe(F.col("e.source")), "left").select(
-        "p.source", "source_size", "target", "copies", "inclusion",
+    return plan.alias("p").join(ends.alias("e"), same("p", "e"), "left").select(
+        "p.source", "weight", "source_size", "target", "copies", "inclusion",
         # Without a document of the slice, the sample ends just before its first.
         F.coalesce("in_slice", F.col("first") * (1 - 1e-15), F.lit(0.0)).alias("last_rank"),
     )
@@ -110,6 +127,11 @@ def rank(draws: Column, inclusion: Column) -> Column:
     return F.when(inclusion > 0, draws / (1 - draws) * (1 - inclusion) / inclusion)
 
 
+def size_weight(size: Column) -> Column:
+    """How likely a document is sampled: the square root of its size, in steps of a power of two."""
+    return F.pow(F.lit(2.0), F.floor(F.log2(size + 1.0)) / 2)
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """``docs`` with size, source_size, target and copies (how often the mix takes the row).
 
@@ -124,9 +146,10 @@ def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
         word_count(F.col("text")).alias("size"),
         draw(seed).alias("draw"),
     )
-    plan = sampling_plan(stored(sized.select("source", "size", "draw"), "mixing-sizes"), **targets)
-    plan = bounded_broadcast(plan).withColumnRenamed("source", "of_source")
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    sized = sized.withColumn("weight", size_weight(F.col("size")))
+    plan = sampling_plan(stored(sized.select("source", "size", "weight", "draw"), "mixing-sizes"), **targets)
+    plan = bounded_broadcast(plan.withColumnsRenamed({"source": "of_source", "weight": "of_weight"}))
+    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("weight") == F.col("of_weight")))
     sampled = F.coalesce(rank(F.col("draw"), F.col("inclusion")) <= F.col("last_rank"), F.lit(False))
     return with_columns(
         joined,

@@ -1,16 +1,16 @@
 """Quality classifier by co-training a content view and a metadata view.
 
-One classifier sees what a text is written in (its character sequences), the
-other how the record looks (source, language, length, layout and stored
-size).  Each round, both label the unlabelled documents they are surest of,
+One classifier sees only the text (character sequences, layout, compressed
+size), the other only the record around it (source, language, stated length).  Each round, both label the unlabelled documents they are surest of,
 and these labels train the other one.  The two are then calibrated together
 on labelled rows that neither was trained on.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +26,17 @@ SAMPLE_ROWS = 12_000
 ROUNDS = 4
 SURE = 0.97
 BINS = 256
+# Numbers in the two views.
+CONTENT, METADATA = BINS + 11, 42
+# Rows that are weighed at once while fitting.
+CHUNK = 2000
 
 
-def content_view(data: np.ndarray) -> np.ndarray:
-    """Frequencies of hashed three-byte sequences, and how concentrated they are."""
-    if len(data) < 3:
-        return np.zeros(BINS + 2, "float32")
-    wide = data.astype("uint16")
-    hashed = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) & (BINS - 1)
-    share = np.bincount(hashed, minlength=BINS) / len(hashed)
-    return np.concatenate([np.sqrt(share), [np.square(share).sum(), share.max()]]).astype("float32")
-
-
-def metadata_view(data: np.ndarray, lang: str | None, source: str | None, n_chars: int | None, stored: int) -> np.ndarray:
-    """Hashed language and source, length, line layout, kinds of characters and stored size."""
-    view = np.zeros(34, "float32")
-    view[zlib.crc32(str(lang).encode()) % 8] = 1
-    view[8 + zlib.crc32(str(source).encode()) % 16] = 1
-    n = max(1, len(data))
-    counts = np.bincount(data, minlength=256)
-    view[24:] = [
-        np.log1p(max(0, n_chars if n_chars is not None else n)),
+def content_view(data: np.ndarray, stored: int) -> np.ndarray:
+    """How a text is written: frequencies of hashed three-byte sequences, kinds of characters, lines, compressed size."""
+    view = np.zeros(CONTENT, "float32")
+    n, counts = max(1, len(data)), np.bincount(data, minlength=256)
+    view[BINS + 2 :] = [
         np.log1p(counts[10]),
         np.log1p(n / (counts[10] + 1)),
         counts[32] / n,
@@ -57,6 +47,24 @@ def metadata_view(data: np.ndarray, lang: str | None, source: str | None, n_char
         min(1.0, stored / n) ** 2,
         np.log1p(stored),
     ]
+    if len(data) >= 3:
+        wide = data.astype("uint16")
+        hashed = (wide[:-2] * 961 + wide[1:-1] * 31 + wide[2:]) & (BINS - 1)
+        share = np.bincount(hashed, minlength=BINS) / len(hashed)
+        view[: BINS + 2] = [*np.sqrt(share), np.square(share).sum(), share.max()]
+    return view
+
+
+def metadata_view(lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
+    """What the record says without its text: hashed language and source, and the length it states."""
+    view = np.zeros(METADATA, "float32")
+    view[zlib.crc32(str(lang).encode()) % 8] = 1
+    view[8 + zlib.crc32(str(source).encode()) % 16] = 1
+    view[24] = n_chars is None
+    size = np.log2(1 + max(0, n_chars or 0))
+    view[25] = size
+    # Lengths in steps of a power of two, so that short and long records may both stand out.
+    view[26 + min(15, int(size))] = 1
     return view
 
 
@@ -68,8 +76,8 @@ def views(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     for text, lang, source, n_chars in zip(column("text"), column("lang"), column("source"), column("n_chars")):
         raw = (text or "").encode("utf-8", "replace")
         data = np.frombuffer(raw, "uint8")
-        content.append(content_view(data))
-        metadata.append(metadata_view(data, lang, source, n_chars, len(packer.compress(raw))))
+        content.append(content_view(data, len(packer.compress(raw))))
+        metadata.append(metadata_view(lang, source, n_chars))
     return np.array(content).reshape(len(rows), -1), np.array(metadata).reshape(len(rows), -1)
 
 
@@ -83,15 +91,18 @@ class Logistic:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = 3.0, steps: int = 8) -> Logistic:
-        mean, scale = x.mean(0), x.std(0) + 1e-6
-        z = np.column_stack([(x - mean) / scale, np.ones(len(x))]).astype("float64")
-        penalty = np.full(z.shape[1], ridge)
+        mean, scale = x.mean(0, dtype="float64"), x.std(0, dtype="float64") + 1e-6
+        penalty = np.full(x.shape[1] + 1, ridge)
         penalty[-1] = 1e-3
-        weights = np.zeros(z.shape[1])
+        weights = np.zeros(len(penalty))
         for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-            slope = z.T @ (p - y) + penalty * weights
-            curve = (z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(penalty)
+            slope, curve = penalty * weights, np.diag(penalty)
+            for start in range(0, len(x), CHUNK):
+                part = slice(start, start + CHUNK)
+                z = np.column_stack([(x[part] - mean) / scale, np.ones(len(x[part]))])
+                p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
+                slope += z.T @ (p - y[part])
+                curve += (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
             weights -= np.linalg.solve(curve, slope)
         return cls(mean, scale, weights)
 
@@ -107,6 +118,11 @@ class CoTrained:
     combined: Logistic | None
     constant: float = 0.5
 
+    @classmethod
+    def of(cls, views, combined, constant: float) -> CoTrained:
+        """The model whose numbers are given."""
+        return cls(views and tuple(Logistic(*one) for one in views), combined and Logistic(*combined), constant)
+
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         if self.views is None:
             return np.full(len(content), self.constant)
@@ -158,13 +174,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
             packed = [pa.array([row.tobytes() for row in view], pa.binary()) for view in (content, metadata)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), *packed], names=["label", "content", "metadata"])
 
+    def fit(batches):
+        tables = [pa.Table.from_batches([batch]) for batch in batches]
+        if not tables:
+            return
+        found = pa.concat_tables(tables)
+        content, metadata = (
+            np.frombuffer(b"".join(found[name].to_pylist()), "float32").reshape(-1, width)
+            for name, width in (("content", CONTENT), ("metadata", METADATA))
+        )
+        # In a fixed order, so that the fit does not depend on which task ends first.
+        order = np.lexsort((np.asarray(found["label"]), [zlib.crc32(row.tobytes()) for row in content]))
+        model = co_train(content[order], metadata[order], np.asarray(found["label"], "int64")[order])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(astuple(model))], pa.binary())], names=["model"])
+
     joined = docs.select("doc_id", *columns).join(F.broadcast(sample), "doc_id").select("label", *columns)
-    found = joined.mapInArrow(measure, "label int, content binary, metadata binary").toPandas()
-    unpack = lambda name, width: np.frombuffer(b"".join(found[name]), "float32").reshape(-1, width)
-    order = np.argsort([zlib.crc32(x) for x in found["content"]], kind="stable")
-    return co_train(
-        unpack("content", BINS + 2)[order], unpack("metadata", 34)[order], found["label"].to_numpy("int64")[order]
-    )
+    measured = joined.mapInArrow(measure, "label int, content binary, metadata binary")
+    # One task fits the bounded sample; only the model comes back.
+    fitted = measured.repartition(1).mapInArrow(fit, "model binary").first()
+    return CoTrained.of(*pickle.loads(fitted["model"])) if fitted else CoTrained(None, None)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
