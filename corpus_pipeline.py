@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.common import read, stored
 from ledgerlake.llm.decontamination import remove_contaminated
-from ledgerlake.llm.line_templates import drop_recurring_lines
+from ledgerlake.llm.line_templates import without_recurring_lines
 from ledgerlake.llm.mixing import mixed_documents
 from ledgerlake.llm.near_duplicates import without_near_duplicates
 from ledgerlake.llm.quality import good_documents
@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without lines that recur across them."""
-    return drop_recurring_lines(docs).select(*docs.columns)
+    """All documents without lines that recur across them, except those of which nothing is left."""
+    return without_recurring_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
