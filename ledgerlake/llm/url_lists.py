@@ -36,15 +36,23 @@ def listed_targets(url: Column) -> Column:
     return F.when(host_of(url).isNotNull(), F.array_distinct(F.concat(domains, below)))
 
 
+def listed_name(target: Column) -> Column:
+    """A list's target as ``listed_targets`` names it: the host in lower case, folders as they are, no slash at the end."""
+    host = F.rtrim(F.lower(F.regexp_extract(target, r"^([^/]*)", 1)), F.lit("."))
+    folders = F.regexp_replace(F.regexp_replace(target, r"^[^/]*", ""), "/+", "/")
+    return F.concat(host, F.rtrim(folders, F.lit("/")))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals (target, category, valid_from, valid_to) of dated entries (target, category, since, listed).
 
     An entry holds until the next one of the same target and category; the
     end is exclusive and null while it still holds.  Of entries with the same
     date, one that lists wins.  Entries without target or date count nowhere.
+    Letter case matters in folders, but not in hosts.
     """
     known = entries.where("target is not null and since is not null")
-    known = known.groupBy(F.lower("target").alias("target"), "category", "since").agg(F.max("listed").alias("listed"))
+    known = known.groupBy(listed_name(F.col("target")).alias("target"), "category", "since").agg(F.max("listed").alias("listed"))
     following = Window.partitionBy("target", "category").orderBy("since")
     held = known.withColumn("valid_to", F.lead("since").over(following))
     return held.where("listed").select("target", "category", F.col("since").alias("valid_from"), "valid_to")

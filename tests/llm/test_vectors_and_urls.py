@@ -34,6 +34,7 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
         ("bad.example", "spam", day(5), True),
         ("bad.example", "spam", day(10), False),
         ("ok.example/ads", "ads", day(1), True),
+        ("OK.example/Shop//Sale/", "sale", day(1), True),
         (None, "spam", day(1), True),
         ("bad.example", "late", None, True),
     ]
@@ -44,6 +45,8 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
         ("http://www.bad.example/x", day(10), []),
         ("https://ok.example/ads/1?q", day(9), ["ads"]),
         ("https://ok.example/adserver", day(9), []),
+        ("https://ok.example/Shop/Sale/7", day(9), ["sale"]),
+        ("https://ok.example/shop/sale/7", day(9), []),
         ("no url", day(9), []),
         (None, day(9), []),
         ("http://www.bad.example/x", None, []),
@@ -53,3 +56,10 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     judged = judge_captures(frame, listed).collect()
     assert len(judged) == len(captures)
     assert all(row.categories == row.target for row in judged)
+
+
+def test_empty_url_tables(spark):
+    captures = spark.createDataFrame([("http://a.example/", dt.datetime(2024, 1, 1))], "url string, fetched_at timestamp")
+    entries = spark.createDataFrame([], "target string, category string, since timestamp, listed boolean")
+    assert [row.categories for row in judge_captures(captures, entries).collect()] == [[]]
+    assert judge_captures(captures.limit(0), entries).collect() == []
