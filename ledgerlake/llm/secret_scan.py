@@ -1,16 +1,17 @@
 """Find secrets in texts: known forms by pattern, others by how badly they compress.
 
 A string near a word like "key" or "auth" is measured by the bytes it adds to
-the compressed text before it, with a dictionary of common identifiers at
+the compressed text around it, with a dictionary of common identifiers at
 hand.  Words, names and paths add little; random strings add nearly all of
 their length, and those are reported.
 """
 
 from __future__ import annotations
 
-import hashlib
+import math
 import re
-from functools import cached_property
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -27,13 +28,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-# Strings that may be secrets of unknown form, and words that make one likely before them.
+# Strings that may be secrets of unknown form, and words that make one likely near them.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|private|access|secret|token|pass|pwd|key|signature|session", re.IGNORECASE)
 # What lies between two lines of one key, also in quotes or with escaped line ends.
 NEXT_LINE = re.compile(r"""["'+,\x20\t]*(?:\\n)?["'+,\x20\t]*\r?\n["'>#*\x20\t]*""")
-CONTEXT = 64
+# Characters before and after a string that are searched for such a word, and that the string is measured against.
+CONTEXT = 200
+# Longest gap between two lines of one key.
+GAP = 64
 MIN_NOVELTY = 0.7
+# Strings without digits are mostly names made up of words, which add less than random letters.
+MIN_NOVELTY_OF_LETTERS = 0.85
+
+LEVEL = 9
+# Length from which the compressor also writes single characters in fewer bits.
+PACKED = 64
 
 # Identifiers that code and settings are full of; the compressor starts out knowing them.
 IDENTIFIERS = """
@@ -42,29 +52,36 @@ username password authorization bearer credentials signature certificate configu
 connection database_url endpoint_url redirect_uri content_type application/json multipart/form-data charset=utf-8
 function return import export default const class public static void string integer boolean undefined null true
 self request response headers timeout retries version description example placeholder changeme your_key_here
+abstract default factory manager service provider controller repository framework security settings register
+account customer message notification preference transaction registration validation internal international
 http https www example.com localhost 127.0.0.1 /usr/local/bin /etc/ssl/certs /var/log abcdefghijklmnopqrstuvwxyz
 ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 11111111 xxxxxxxxxxxxxxxx ----------------
 """
 
 
 class Novelty:
-    """Share of a string's length that it adds to the compressed text before it."""
+    """How much of a string is new to a compressor that knows common identifiers and the text around it."""
 
     def __init__(self, identifiers: str = IDENTIFIERS):
         self.identifiers = identifiers
 
-    def __reduce__(self):
-        return Novelty, (self.identifiers,)
-
-    @cached_property
-    def packer(self) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(self.identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
-
-    def __call__(self, before: str, string: str) -> float:
-        context = before.encode("utf-8", "replace")
-        added = len(self.packer.compress(context + string.encode())) - len(self.packer.compress(context))
-        return added / len(string)
+    def __call__(self, around: str, string: str) -> float:
+        """The bytes that the string adds when compressed, as a share of what a random one would add."""
+        # A secret that is repeated nearby is no less of one.
+        around = around.replace(string, "")
+        if not any(char.isdigit() for char in string):
+            # Names differ from the words they are made of in letter case.
+            around, string = around.lower(), string.lower()
+        known = zstandard.ZstdCompressionDict(
+            (self.identifiers + around).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        )
+        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False)
+        # A known beginning makes sure that small gains are written out and not given up for plain text.
+        start = self.identifiers[:PACKED].encode()
+        added = len(packer.compress(start + string.encode())) - len(packer.compress(start))
+        # Longer strings are also packed by the number of different characters in them.
+        share = 1.0 if len(string) < PACKED else max(0.5, math.log2(len(set(string))) / 8)
+        return added / (share * len(string))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -80,20 +97,36 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, taken: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Strings near a sensitive word that hardly compress and overlap none of ``taken``.
+    """Strings near a sensitive word that hardly compress and overlap none of ``taken``, which is sorted.
 
-    A line that follows a found one directly, as in a key of several lines, is near the same word.
+    A line that follows a secret directly, as in a key of several lines, is
+    near the same word, whatever found the line before it.
     """
+    strings = [match.span() for match in CANDIDATE.finditer(text)]
+    words = [match.span() for match in SENSITIVE.finditer(text)] if strings else []
+    if not words and not taken:
+        return []
+    word_starts, taken_starts = [start for start, _ in words], [start for start, _, _ in taken]
+    taken_ends = list(accumulate((end for _, _, end in taken), max))
     found = []
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        if match[0].isalpha() or not any(char.isdigit() for char in match[0]):
-            continue
-        before = text[max(0, start - CONTEXT) : start]
-        goes_on = found and start - found[-1][2] <= CONTEXT and NEXT_LINE.fullmatch(text, found[-1][2], start)
-        if any(start < b and a < end for a, _, b in taken) or not (goes_on or SENSITIVE.search(before)):
+    for start, end in strings:
+        earlier = bisect_left(taken_starts, end)
+        last = taken_ends[earlier - 1] if earlier else -1
+        if last > start:
             continue
-        if novelty(before, match[0]) >= MIN_NOVELTY:
+        last = max(last, found[-1][2] if found else -1)
+        goes_on = last >= 0 and start - last <= GAP and NEXT_LINE.fullmatch(text, last, start)
+        if not goes_on:
+            after = bisect_left(word_starts, end)
+            near = after < len(words) and word_starts[after] <= end + CONTEXT
+            # Words inside the string itself are no context.
+            before = bisect_left(word_starts, start)
+            near = near or (before > 0 and words[before - 1][1] > start - CONTEXT)
+            if not near:
+                continue
+        string = text[start:end]
+        least = MIN_NOVELTY if any(char.isdigit() for char in string) else MIN_NOVELTY_OF_LETTERS
+        if novelty(text[max(0, start - CONTEXT) : start] + "\n" + text[end : end + CONTEXT], string) >= least:
             found.append((start, 3, end))
     return found
 
