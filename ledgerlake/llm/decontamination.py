@@ -43,11 +43,12 @@ MARKS = f"[{NUMBER}{NAME}{UNIT}]"
 def template_tokens(text: Column, values: bool = False) -> Column:
     """Lower-case words of a text, numbers, names and units replaced by the mark of their type.
 
-    A name is a capitalised word, but for common words that begin a sentence or
+    A number is one placeholder with its separators, as in 1,200 or 12.5.  A
+    name is a capitalised word, but for common words that begin a sentence or
     line; a unit follows a number.  With ``values``, the value follows the mark.
     """
     group = (lambda n: f"${n}") if values else (lambda n: "")
-    plain = F.regexp_replace(text, f"{MARKS}+", " ")
+    plain = F.regexp_replace(F.regexp_replace(text, f"{MARKS}+", " "), "(?<=[0-9])[.,](?=[0-9])", "")
     inside, opening = "(?<=[a-zß-ÿ],? )", rf"(?<!\p{{L}})(?!(?:{OPENERS})(?!\p{{L}}))"
     named = F.regexp_replace(plain, f"(?=[A-ZÀ-Þ])(?:{inside}|{opening})([A-ZÀ-Þ][a-zß-ÿ]+)", f"{NAME}{group(1)}")
     numbered = F.regexp_replace(F.lower(named), "([0-9]+)", f" {NUMBER}{group(1)} ")
