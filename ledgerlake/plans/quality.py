@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import settings
-from ledgerlake.operators import calendar, conversion, lifecycle, metrics, quality, reconcile
+from ledgerlake.operators import accounts, calendar, conversion, last_rates, lifecycle, metrics, quality, reconcile
 from ledgerlake.sources import tables
 
 
@@ -101,3 +101,21 @@ def late_rows_after_publication(spark: SparkSession, folder: str) -> DataFrame:
         tables.currencies(spark, folder),
         tables.publications(spark, folder),
     )
+
+
+def daily_operation_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many operations stood in each status at the close of every day, and since when."""
+    return lifecycle.daily_operation_backlog(tables.transactions(spark, folder))
+
+
+def daily_volume_with_last_known_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily dollar volume, with settled rows that lack a same-day rate priced at the last earlier one."""
+    return last_rates.daily_volume_with_last_known_rates(
+        tables.transactions(spark, folder), tables.currencies(spark, folder)
+    )
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars received and sent and the running balance per account and day."""
+    view = conversion.transactions_dollars_view(tables.transactions(spark, folder), tables.currencies(spark, folder))
+    return accounts.account_statements(view)

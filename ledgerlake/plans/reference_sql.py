@@ -479,6 +479,80 @@ FROM sums
 """
 
 
+ACCOUNT_STATEMENTS_SQL = f"""WITH {DOLLAR_VIEW_CTES},
+moves AS (
+  SELECT account_number_to AS account_number, CAST(date_update AS DATE) AS day, q8 AS received, 0 AS sent FROM view
+  UNION ALL
+  SELECT account_number_from, CAST(date_update AS DATE), 0, q8 FROM view
+),
+daily AS (
+  SELECT account_number, day, COALESCE(sum(received), 0) AS received, COALESCE(sum(sent), 0) AS sent
+  FROM moves WHERE account_number IS NOT NULL GROUP BY 1, 2
+),
+running AS (
+  SELECT *, (SELECT sum(e.received - e.sent) FROM daily e WHERE e.account_number = d.account_number AND e.day <= d.day)
+    AS balance
+  FROM daily d
+)
+SELECT account_number, day, {_cents("received")} AS received, {_cents("sent")} AS sent, {_cents("balance")} AS balance
+FROM running
+"""
+
+# The latest quote is looked up for each transaction by itself.
+DAILY_VOLUME_WITH_LAST_KNOWN_RATES_SQL = f"""WITH {DOLLAR_VIEW_CTES.replace(
+    "SELECT * FROM staging_currencies\n  WHERE currency_code_with",
+    "SELECT * FROM staging_currencies\n  WHERE currency_code_div <> 0 AND (currency_code_with",
+).replace("currency_code_with = '410')\n)", "currency_code_with = '410'))\n)")},
+quoted AS (SELECT CAST(date_update AS DATE) AS day, sum(q8) AS q8 FROM view GROUP BY 1),
+unquoted AS (
+  SELECT CAST(transaction_dt AS DATE) AS day, currency_code, CAST(amount * 100 AS HUGEINT) AS x, (
+    SELECT CAST(max_by(q.currency_code_div, q.date_update) * 100 AS HUGEINT) FROM qualifying q
+    WHERE q.currency_code = s.currency_code AND q.currency_code_with = '420'
+      AND CAST(q.date_update AS DATE) < CAST(s.transaction_dt AS DATE)
+  ) AS y
+  FROM settled s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM qualifying q
+    WHERE q.currency_code = s.currency_code AND CAST(q.date_update AS DATE) = CAST(s.transaction_dt AS DATE)
+  )
+),
+priced AS (
+  SELECT day, COALESCE(currency_code = '420' OR y IS NOT NULL, false) AS known,
+         CASE WHEN currency_code = '420' THEN x * 1000000
+              ELSE sign(x) * sign(y) * ((2 * abs(x) * 100000000 + abs(y)) // (2 * abs(y))) END AS q8
+  FROM unquoted
+),
+carried AS (
+  SELECT day, count(*) FILTER (WHERE known) AS carried_rows, sum(q8) FILTER (WHERE known) AS q8,
+         count(*) FILTER (WHERE NOT known) AS unpriced_rows
+  FROM priced GROUP BY 1
+),
+days AS (SELECT DISTINCT CAST(transaction_dt AS DATE) AS day FROM settled),
+sums AS (
+  SELECT day, COALESCE(q.q8, 0) AS quoted, COALESCE(carried_rows, 0) AS carried_rows, COALESCE(c.q8, 0) AS carried,
+         COALESCE(unpriced_rows, 0) AS unpriced_rows
+  FROM days LEFT JOIN quoted q USING (day) LEFT JOIN carried c USING (day)
+)
+SELECT day, {_cents("quoted")} AS quoted_amount, carried_rows, {_cents("carried")} AS carried_amount, unpriced_rows
+FROM sums
+"""
+
+DAILY_OPERATION_BACKLOG_SQL = """
+WITH days AS (SELECT DISTINCT CAST(transaction_dt AS DATE) AS day FROM staging_transactions),
+seen AS (
+  SELECT day, operation_id, status, transaction_dt,
+         max(transaction_dt) OVER (PARTITION BY day, operation_id) AS last_dt
+  FROM days JOIN staging_transactions ON CAST(transaction_dt AS DATE) <= day
+),
+standing AS (
+  SELECT day, operation_id, last_dt,
+         CASE WHEN count(*) = count(status) AND min(status) = max(status) THEN min(status) END AS status
+  FROM seen WHERE transaction_dt = last_dt GROUP BY 1, 2, 3
+)
+SELECT day, status, count(*) AS operations, min(last_dt) AS oldest_dt FROM standing GROUP BY 1, 2
+"""
+
+
 TOPIC_REDELIVERIES_SQL = """
 WITH ranked AS (
   SELECT "partition", "offset", value,
@@ -581,6 +655,9 @@ def reference_queries() -> dict[str, str]:
         "rate_gaps": RATE_GAPS_SQL,
         "operation_lifecycles": OPERATION_LIFECYCLES_SQL,
         "daily_volume_net_of_chargebacks": DAILY_VOLUME_NET_OF_CHARGEBACKS_SQL,
+        "account_statements": ACCOUNT_STATEMENTS_SQL,
+        "daily_volume_with_last_known_rates": DAILY_VOLUME_WITH_LAST_KNOWN_RATES_SQL,
+        "daily_operation_backlog": DAILY_OPERATION_BACKLOG_SQL,
         "topic_redeliveries": TOPIC_REDELIVERIES_SQL,
         "message_type_counts": MESSAGE_TYPE_COUNTS_SQL,
         "unroutable_messages": UNROUTABLE_MESSAGES_SQL,

@@ -51,6 +51,9 @@ QUERIES = {
     "rate_gaps": quality.rate_gaps,
     "operation_lifecycles": quality.operation_lifecycles,
     "daily_volume_net_of_chargebacks": quality.daily_volume_net_of_chargebacks,
+    "account_statements": quality.account_statements,
+    "daily_volume_with_last_known_rates": quality.daily_volume_with_last_known_rates,
+    "daily_operation_backlog": quality.daily_operation_backlog,
     "topic_redeliveries": messages.topic_redeliveries,
     "message_type_counts": messages.message_type_counts,
     "unroutable_messages": messages.unroutable_messages,
