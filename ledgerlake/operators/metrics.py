@@ -43,7 +43,7 @@ def zero_rate_division(dollar: str = settings.DOLLAR_CODE) -> Column:
 
 
 def receiver_rollup(view: DataFrame, dims: list[str] | None = None, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
-    """Per (day, dims..., receiver): rows, summed dollars and the zero-rate flag.
+    """Per (day, dims..., receiver): rows, summed dollars, the zero-rate flag and the rows behind it.
 
     The null receiver is a group of its own, so row counts stay complete.
     """
@@ -61,6 +61,7 @@ def receiver_rollup(view: DataFrame, dims: list[str] | None = None, dollar: str
             F.count(F.lit(1)).alias("rows"),
             F.sum("amount_dollars").alias("amount_sum"),
             F.max("_zero").alias("zero_rate"),
+            F.count_if("_zero").alias("zero_rate_rows"),
         )
     )
 
@@ -163,31 +164,58 @@ def daily_top_receiver_share(view: DataFrame) -> DataFrame:
     )
 
 
-def _kept_rollup(view: DataFrame, dollar: str) -> DataFrame:
-    """The receiver rollup without the rows of withheld days.
+def _kept_rollup(rollup: DataFrame) -> DataFrame:
+    """A stored receiver rollup without the rows of withheld days.
 
-    The rollup (one row per day and receiver, far smaller than the fact
-    rows) is checkpointed once to the shared folder, so the withholding test
-    and the figures read it instead of scanning the fact table twice.  The
-    kept-days side is one row per day; adaptive execution measures it after
-    its shuffle and broadcasts it.
+    The kept-days side is one row per day; adaptive execution measures it
+    after its shuffle and broadcasts it.
     """
-    shared_folder(view.sparkSession)
-    rollup = receiver_rollup(view, dollar=dollar).checkpoint(eager=True)
     kept_days = group_figures(rollup, [DAY]).where(~is_withheld()).select(DAY)
     return rollup.join(kept_days, DAY, "left_semi")
 
 
-def monthly_global_metrics(view: DataFrame, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
-    """Mart figures per calendar month, receivers distinct across the month."""
-    kept = _kept_rollup(view, dollar).withColumn("month", month_start(F.col(DAY)))
-    per_receiver = kept.groupBy("month", RECEIVER).agg(
+def _stored_rollup(view: DataFrame, dollar: str) -> DataFrame:
+    """The view's receiver rollup, checkpointed once to the shared folder.
+
+    It has one row per day and receiver, far fewer than the fact rows, so the
+    withholding test and the figures read it instead of scanning those twice.
+    """
+    shared_folder(view.sparkSession)
+    return receiver_rollup(view, dollar=dollar).checkpoint(eager=True)
+
+
+def _per_receiver(kept: DataFrame, keys: list[str]) -> DataFrame:
+    return kept.groupBy(*keys, RECEIVER).agg(
         F.sum("rows").alias("rows"),
         F.sum("amount_sum").alias("amount_sum"),
         F.max("zero_rate").alias("zero_rate"),
     )
-    figures = group_figures(per_receiver, ["month"])
-    return figures.select("month", *figure_columns(dollar))
+
+
+def monthly_figures(rollup: DataFrame, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
+    """Mart figures per calendar month from a stored receiver rollup."""
+    kept = _kept_rollup(rollup).withColumn("month", month_start(F.col(DAY)))
+    return group_figures(_per_receiver(kept, ["month"]), ["month"]).select("month", *figure_columns(dollar))
+
+
+def monthly_global_metrics(view: DataFrame, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
+    """Mart figures per calendar month, receivers distinct across the month."""
+    return monthly_figures(_stored_rollup(view, dollar), dollar)
+
+
+def range_figures(rollup: DataFrame, start_day: str, end_day: str, dollar: str = settings.DOLLAR_CODE) -> DataFrame:
+    """One row of mart figures for a date range from a stored receiver rollup."""
+    in_range = rollup.where(F.col(DAY).between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date")))
+    figures = group_figures(_per_receiver(_kept_rollup(in_range), []), [])
+    return figures.select(
+        F.lit(start_day).cast("date").alias("start_day"),
+        F.lit(end_day).cast("date").alias("end_day"),
+        F.lit(dollar).alias("currency_from"),
+        round_money(F.col("amount_sum")).alias("amount_total"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("cnt_transactions"),
+        ratio_half_up("receiver_rows", "receivers").alias("avg_transactions_per_account"),
+        F.col("receivers").cast("bigint").alias("cnt_accounts_make_transactions"),
+    )
 
 
 def range_global_metrics(
@@ -202,22 +230,7 @@ def range_global_metrics(
     in_range = view.where(
         calendar_day("date_update").between(F.lit(start_day).cast("date"), F.lit(end_day).cast("date"))
     )
-    kept = _kept_rollup(in_range, dollar)
-    per_receiver = kept.groupBy(RECEIVER).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.max("zero_rate").alias("zero_rate"),
-    )
-    figures = group_figures(per_receiver, [])
-    return figures.select(
-        F.lit(start_day).cast("date").alias("start_day"),
-        F.lit(end_day).cast("date").alias("end_day"),
-        F.lit(dollar).alias("currency_from"),
-        round_money(F.col("amount_sum")).alias("amount_total"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("cnt_transactions"),
-        ratio_half_up("receiver_rows", "receivers").alias("avg_transactions_per_account"),
-        F.col("receivers").cast("bigint").alias("cnt_accounts_make_transactions"),
-    )
+    return range_figures(_stored_rollup(in_range, dollar), start_day, end_day, dollar)
 
 
 def daily_global_metrics_approx(

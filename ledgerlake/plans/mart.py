@@ -213,8 +213,8 @@ def run_files_to_mart(
         f"{staging_root}/rejects",
         ledger_path,
     )
-    transactions = base_transactions.unionByName(_read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
-    rates = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
+    transactions = base_transactions.unionByName(read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
+    rates = base_rates.unionByName(read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
     refreshed = refresh_mart_days(spark, transactions, rates, mart_path, start, end)
     return ScheduledRun(files=loaded.report, rejects=loaded.rejects, days=refreshed.days, mart=refreshed.mart)
 
@@ -239,14 +239,14 @@ def run_topic_to_mart(
     tx_path = f"{staging_root}/staging_transactions"
     rate_path = f"{staging_root}/staging_currencies"
     write_topic_load(records, load_path, mode="overwrite")
-    stored = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
+    stored = base_rates.unionByName(read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
     stage_topic_rows(accepted_topic_rows(spark, load_path, "topic", "timestamp"), tx_path, rate_path, stored)
-    transactions = base_transactions.unionByName(_read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
-    rates = base_rates.unionByName(_read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
+    transactions = base_transactions.unionByName(read_or_empty(spark, tx_path, read_staging_transactions, base_transactions))
+    rates = base_rates.unionByName(read_or_empty(spark, rate_path, read_staging_currencies, base_rates))
     return refresh_mart_days(spark, transactions, rates, mart_path, start, end)
 
 
-def _read_or_empty(spark: SparkSession, path: str, reader, like: DataFrame) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, reader, like: DataFrame) -> DataFrame:
     if mart_sink.table_exists(spark, path):
         return reader(spark, path).select(*like.columns)
     return spark.createDataFrame([], like.schema)

@@ -24,6 +24,13 @@ class Storage:
         out.write(bytearray(text.encode()))
         out.close()
 
+    def publish_marker(self, draft: str, path: str, text: str) -> None:
+        """Write ``draft`` and give it the name ``path`` once it is whole."""
+        self.write_marker(draft, text)
+        self.files.mkdirs(self._path(path).getParent())
+        if not self.files.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
     def read_marker(self, path: str) -> str:
         found = self.files.open(self._path(path))
         try:
