@@ -32,9 +32,13 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "¡": "i",
 }
-SPACED = re.compile(r"(?: \w){4,}(?= )")
+# Longest piece of a word that was cut up by spaces, and stretches of such pieces.
+PIECE = 4
+PIECES = re.compile(rf"(?<!\S)\S{{1,{PIECE}}}(?:\s+\S{{1,{PIECE}}})+(?!\S)")
+# A short word that this share of documents holds is no piece of a longer one.
+COMMON_SHARE = 1 / 500
 EDGES = ".,;:?\"'()[]{}<>*_-#%&"
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1")
 
 # The model knows 64 signs: 0 for anything but a letter, a to z, and the rest for other letters.
 SIGNS = 64
@@ -74,44 +78,88 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
 
 @dataclass
 class Restorer:
-    """Viterbi decoder of disguised words under a letter model."""
+    """Viterbi decoder of disguised words under a letter model.
+
+    Each character of the noisy text offers steps: the letters that it may
+    stand for, or being noise, which a sign between letters, a repeated letter
+    and a space may be.  ``common`` holds short words that need no decoding.
+    """
 
     cost: np.ndarray
-    dropped: float = 1.0
+    common: frozenset[str] = frozenset()
+    # Costs of noise, as negative log odds: a sign in a word, a space in a word, one
+    # doubled letter, and a repeated letter among several.
+    sign_dropped: float = 0.0
+    space_dropped: float = 2.0
+    double_dropped: float = 3.0
+    repeat_dropped: float = 1.0
+    known: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, counts: np.ndarray) -> Restorer:
         smoothed = counts + 0.5
         return cls(-np.log(smoothed / smoothed.sum(2, keepdims=True)).astype("float32"))
 
-    def word(self, noisy: str) -> str:
-        """The likeliest letters behind ``noisy``; signs between letters and repeated letters may be dropped."""
-        states = {(0, 0): (0.0, "")}
+    def decode(self, noisy: str) -> str:
+        """The likeliest letters and spaces behind ``noisy``, in time that grows with its length."""
+        repeated = self.double_dropped if len(REPEATED.findall(noisy)) == 1 else self.repeat_dropped
+        # Per last two signs the least cost and the letters so far, the last one first.
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for at, char in enumerate(noisy):
-            letters = char if char.isalpha() else LOOKALIKES.get(char, "")
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            letters = char if char.isalpha() or char == " " else LOOKALIKES.get(char, "")
+            if char == " ":
+                noise = self.space_dropped
+            elif not letters:
+                noise = self.sign_dropped
+            elif not char.isalnum():
+                # An exclamation mark may be an i or just that.
+                noise = self.repeat_dropped
+            else:
+                # The third letter in a row is surely noise.
+                noise = 0.0 if noisy[max(at - 2, 0) : at] == char * 2 else repeated if at and noisy[at - 1] == char else None
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, done) in states.items():
-                steps = [((b, sign(x)), cost + float(self.cost[a, b, sign(x)]), done + x) for x in letters]
-                if not letters or (char * 3 in noisy and at and char == noisy[at - 1]):
-                    steps.append(((a, b), cost + (self.dropped if letters else 0.0), done))
+                steps = [((b, sign(x)), cost + float(self.cost[a, b, sign(x)]), (done, x)) for x in letters]
+                if noise is not None:
+                    steps.append(((a, b), cost + noise, done))
                 for state, now, text in steps:
                     if state not in following or now < following[state][0]:
                         following[state] = (now, text)
             states = following
-        return min((cost + float(self.cost[a, b, 0]), text) for (a, b), (cost, text) in states.items())[1]
+        ends = [(cost + float(self.cost[a, b, 0]), state) for state, (cost, _) in states.items() for a, b in [state]]
+        found, rest = [], states[min(ends)[1]][1]
+        while rest:
+            rest, letter = rest
+            found.append(letter)
+        return "".join(reversed(found))
 
     def restored(self, token: str) -> str:
         """A token in plain letters; undisguised ones only lose signs at their edges."""
-        plain = token.strip(EDGES)
-        if plain.isalpha():
-            return self.word(plain) if REPEATED.search(plain) else plain
-        letters = sum(map(str.isalpha, plain))
-        return self.word(token.strip(".,;:?\"'")) if letters and 2 * letters >= len(plain) - 2 else ""
+        if token not in self.known:
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+            plain = token.strip(EDGES)
+            if plain.isalpha():
+                word = self.decode(plain) if REPEATED.search(plain) else plain
+            else:
+                letters = sum(map(str.isalpha, plain))
+                word = self.decode(token.strip(".,;:?\"'")) if letters and 2 * letters >= len(plain) - 2 else ""
+            self.known[token] = word
+        return self.known[token]
+
+    def joined(self, text: str) -> set[str]:
+        """Words that spaces had cut into pieces of at most ``PIECE`` characters."""
+        found = set()
+        for pieces in PIECES.findall(text):
+            parts = pieces.split()
+            if any(part.isalpha() and part not in self.common for part in parts):
+                found.update(word for word in self.decode(" ".join(parts)).split() if word not in parts)
+        return found
 
     def words(self, text: str) -> set[str]:
-        """Distinct tokens of a text, letters that stand apart joined."""
+        """Distinct tokens of a text and the words that spaces had cut up."""
         text = text.lower()
-        return {*text.split(), *(found.replace(" ", "") for found in SPACED.findall(f" {text} "))}
+        return {*text.split(), *self.joined(text)}
 
 
 def stems(word: str) -> list[str]:
@@ -176,6 +224,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     sample = sample.union(known.where("toxic = 0").orderBy(by_hash).limit(sample_rows))
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text"), "toxic-sample")
 
+    # Short words that many documents hold; their number is bounded by the share.
+    tokens = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
+    short = sample.where("toxic = 0").select(tokens).where(F.length("word").between(1, PIECE)).groupBy("word").count()
+    least = max(2.0, COMMON_SHARE * sample.where("toxic = 0").count())
+    restorer.common = frozenset(row["word"] for row in short.where(F.col("count") >= least).collect())
+
     def split(batches):
         for batch in batches:
             words = [[x for x in map(restorer.restored, restorer.words(text or "")) if x] for text in batch.column("text").to_pylist()]
